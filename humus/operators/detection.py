@@ -237,29 +237,38 @@ def phase_name_expr(phase: Column, profile: Profile = DEFAULT_PROFILE) -> Column
     return F.element_at(names, safe + 1)
 
 
-def fuse(profile: Profile = DEFAULT_PROFILE) -> tuple[Column, Column]:
-    """(phase, unrounded posterior of that phase) from ``_s`` and the three measures."""
-    _, priors = phase_priors_exprs(profile)
-    lks = likelihood_exprs(profile)
+def fuse(df: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Add ``_post``, the six posteriors, from ``_s`` and the three measures.
+
+    Scores, likelihoods and fused weights are materialized as small arrays in
+    successive projections, so every expression stays compact for codegen.
+    """
+    n = profile.n_phases
+    scores = phase_scores(profile)
+    out = df.withColumn("_sc", F.array(*scores))
+    out = out.withColumn("_tp", F.greatest(_sequential_sum([F.col("_sc")[p] for p in range(n)]), F.lit(1e-9)))
+    out = out.withColumn("_lk", F.array(*likelihood_exprs(profile)))
     floor = F.lit(profile.likelihood_floor)
-    fused = [priors[p] * (lks[p] + floor) for p in range(profile.n_phases)]
-    total = _sequential_sum(fused)
-    posterior = F.array(*[F.when(total > 0, f / total).otherwise(f) for f in fused])
-    return posterior, total
+    out = out.withColumn(
+        "_fu", F.array(*[(F.col("_sc")[p] / F.col("_tp")) * (F.col("_lk")[p] + floor) for p in range(n)])
+    )
+    out = out.withColumn("_tf", _sequential_sum([F.col("_fu")[p] for p in range(n)]))
+    out = out.withColumn(
+        "_post", F.transform(F.col("_fu"), lambda f: F.when(F.col("_tf") > 0, f / F.col("_tf")).otherwise(f))
+    )
+    return out.drop("_sc", "_tp", "_lk", "_fu", "_tf")
 
 
 def detect_phase(scanned: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Add phase, phase_name, posterior and the three reported cusums to scanned readings."""
-    posterior, _ = fuse(profile)
-    out = scanned.withColumn("_post", posterior)
-    best = F.array_max(F.col("_post"))
-    phase = (F.array_position(F.col("_post"), best) - 1).cast("int")
-    out = out.withColumn("phase", phase)
+    out = fuse(scanned, profile)
+    out = out.withColumn("_best", F.array_max(F.col("_post")))
+    out = out.withColumn("phase", (F.array_position(F.col("_post"), F.col("_best")) - 1).cast("int"))
     out = out.withColumn("phase_name", phase_name_expr(F.col("phase"), profile))
-    out = out.withColumn("posterior", round_half_away(best, 4))
+    out = out.withColumn("posterior", round_half_away(F.col("_best"), 4))
     for name, sensor, p in REPORTED_CUSUMS:
         out = out.withColumn(name, round_half_away(F.col(STATE_COL)[_hyp_index(profile, sensor, p)], 4))
-    return out.drop("_post")
+    return out.drop("_post", "_best")
 
 
 def detector_state(scanned: DataFrame, profile: Profile = DEFAULT_PROFILE, initial: DataFrame | None = None,
