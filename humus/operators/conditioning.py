@@ -94,27 +94,35 @@ def gas_baselines(clean_air: DataFrame) -> DataFrame:
     )
 
 
-def attach_baseline(devices: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Each device's Ro when strictly inside 0.5–150, else Ro = 10 with gas not ready.
-
-    A plain left join: Spark broadcasts the baseline table only when its
-    measured size allows, and shuffles both sides otherwise.
-    """
-    usable = baselines.filter((F.col("ro") > RO_MIN) & (F.col("ro") < RO_MAX)).select(
+def usable_baselines(baselines: DataFrame) -> DataFrame:
+    """Baselines strictly inside 0.5–150, one per device."""
+    return baselines.filter((F.col("ro") > RO_MIN) & (F.col("ro") < RO_MAX)).select(
         "device_id", F.col("ro").alias("_ro")
     ).dropDuplicates(["device_id"])
-    joined = devices.join(usable, "device_id", "left")
+
+
+def with_baseline(df: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Add ro and gas_ready: the device's usable Ro, else Ro = 10 with gas not ready.
+
+    A plain left join on device: Spark broadcasts the baseline table only when
+    its measured size allows and shuffles both sides otherwise.  It also works
+    as a stream-static join.
+    """
+    joined = df.join(usable_baselines(baselines), "device_id", "left")
     return joined.withColumn("gas_ready", F.col("_ro").isNotNull()).withColumn(
         "ro", F.coalesce(F.col("_ro"), F.lit(DEFAULT_RO))
     ).drop("_ro")
 
 
+def attach_baseline(devices: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Each device's Ro when strictly inside 0.5–150, else Ro = 10 with gas not ready."""
+    return with_baseline(devices, baselines)
+
+
 def tick_inputs(samples: DataFrame, baselines: DataFrame) -> DataFrame:
     """Per-tick filter inputs: guarded temperature, calibrated moisture and usable gas ppm."""
-    devices = samples.select("device_id").distinct()
-    base = attach_baseline(devices, baselines)
-    df = samples.join(base, "device_id", "left")
-    valid, temperature = guard_temperature(F.col("probe_c"))
+    df = with_baseline(samples, baselines)
+    _, temperature = guard_temperature(F.col("probe_c"))
     moisture_raw = oversample(F.col("moisture_adc"))
     gas_raw = oversample(F.col("gas_adc"))
     ppm = gas_ppm(gas_raw, F.col("ro"))
@@ -139,7 +147,7 @@ SCAN_SCHEMA = T.StructType([
 ])
 
 
-class _Hold:
+class Hold:
     """The firmware's 8-slot moving average; an invalid input repeats the last output."""
 
     __slots__ = ("buf", "idx", "full", "last")
@@ -165,13 +173,62 @@ class _Hold:
         return self.last
 
 
+class NodeState:
+    """One device's firmware state: boot session, the three filters and the send clock."""
+
+    __slots__ = ("prev_up", "session", "holds", "last_kept")
+
+    def __init__(self):
+        self.prev_up = None
+        self.session = 0
+        self.holds = [Hold(v) for v in INITIAL_HOLD]
+        self.last_kept = None
+
+    def step(self, up: int, t_in, m_in, g_in, interval_ms: int = SEND_INTERVAL_MS):
+        """One tick; returns (session, temperature, moisture, gas, kept)."""
+        if self.prev_up is None or up <= self.prev_up:
+            self.session += 1
+            self.holds = [Hold(v) for v in INITIAL_HOLD]
+            self.last_kept = None
+        self.prev_up = up
+        t = self.holds[0].push(t_in)
+        m = self.holds[1].push(m_in)
+        g = self.holds[2].push(g_in)
+        kept = self.last_kept is None or up - self.last_kept >= interval_ms
+        if kept:
+            self.last_kept = up
+        return self.session, t, m, g, kept
+
+    def to_row(self) -> tuple:
+        h = self.holds
+        return (self.prev_up, self.session, [v for x in h for v in x.buf], [x.idx for x in h],
+                [x.full for x in h], [x.last for x in h], self.last_kept)
+
+    @classmethod
+    def from_row(cls, row) -> "NodeState":
+        st = cls()
+        prev_up, session, bufs, idxs, fulls, lasts, last_kept = row
+        st.prev_up = None if prev_up is None else int(prev_up)
+        st.session = int(session)
+        for j, hold in enumerate(st.holds):
+            hold.buf = [float(v) for v in list(bufs)[j * MA_WINDOW:(j + 1) * MA_WINDOW]]
+            hold.idx = int(list(idxs)[j])
+            hold.full = bool(list(fulls)[j])
+            hold.last = float(list(lasts)[j])
+        st.last_kept = None if last_kept is None else int(last_kept)
+        return st
+
+
+NODE_STATE_SCHEMA = (
+    "prev_up BIGINT, session INT, bufs ARRAY<DOUBLE>, idxs ARRAY<INT>, fulls ARRAY<BOOLEAN>, "
+    "lasts ARRAY<DOUBLE>, last_kept BIGINT"
+)
+
+
 def _condition_batches(interval_ms: int):
     def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = object()
-        prev_up = None
-        session = 0
-        holds = None
-        last_kept = None
+        state = NodeState()
         for batch in batches:
             n = batch.num_rows
             if n == 0:
@@ -185,29 +242,15 @@ def _condition_batches(interval_ms: int):
             out = np.empty((n, 3))
             kept = np.zeros(n, dtype=bool)
             for i in range(n):
-                up = ups[i]
                 if devs[i] != key:
                     key = devs[i]
-                    session = 0
-                    prev_up = None
-                if prev_up is None or up <= prev_up:
-                    session += 1
-                    holds = [_Hold(v) for v in INITIAL_HOLD]
-                    last_kept = None
-                prev_up = up
-                out[i, 0] = holds[0].push(t_in[i])
-                out[i, 1] = holds[1].push(m_in[i])
-                out[i, 2] = holds[2].push(g_in[i])
-                if last_kept is None or up - last_kept >= interval_ms:
-                    kept[i] = True
-                    last_kept = up
-                sess[i] = session
+                    state = NodeState()
+                sess[i], out[i, 0], out[i, 1], out[i, 2], kept[i] = state.step(
+                    ups[i], t_in[i], m_in[i], g_in[i], interval_ms)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("device_id"), batch.column("ts"), batch.column("uptime_ms"),
                  pa.array(sess), pa.array(out[:, 0]), pa.array(out[:, 1]), pa.array(out[:, 2]), pa.array(kept)],
-                schema=pa.schema([(f.name, t) for f, t in zip(SCAN_SCHEMA.fields, [
-                    pa.int64(), pa.string(), pa.timestamp("us"), pa.int64(), pa.int32(), pa.float64(),
-                    pa.float64(), pa.float64(), pa.bool_()])]),
+                names=[f.name for f in SCAN_SCHEMA.fields],
             )
 
     return fn

@@ -57,15 +57,43 @@ def llr_matrix(readings: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataF
     return readings.select("id", F.inline(F.array(*entries)))
 
 
+class SprtKernel:
+    """The per-row recurrence of the 18 tests, shared by batch scans and streams."""
+
+    def __init__(self, profile: Profile = DEFAULT_PROFILE):
+        hyps = profile.hypothesis_list()
+        self.width = len(hyps)
+        self.sensor_idx = np.array([SENSORS.index(h.sensor) for h in hyps])
+        self.mu0 = np.array([h.mu0 for h in hyps])
+        self.diff = np.array([h.mu1 - h.mu0 for h in hyps])
+        self.s2 = np.array([h.sigma * h.sigma for h in hyps])
+        self.half = self.diff * self.diff / (2 * self.s2)
+        self.a, self.b = profile.threshold_a, profile.threshold_b
+
+    def llr(self, x: np.ndarray) -> np.ndarray:
+        """(n, 3) measures → (n, 18) log-likelihood ratios, in the same operation order as the SQL form."""
+        return ((x[:, self.sensor_idx] - self.mu0) * self.diff) / self.s2 - self.half
+
+    def run(self, llr: np.ndarray, s: np.ndarray, out_s: np.ndarray, out_d: np.ndarray,
+            lo: int = 0, hi: int | None = None) -> np.ndarray:
+        """Advance state ``s`` over rows lo..hi of ``llr``; writes states and decisions; returns the end state."""
+        a, b = self.a, self.b
+        hi = len(llr) if hi is None else hi
+        for i in range(lo, hi):
+            s = s + llr[i]
+            up = s >= a
+            down = s <= b
+            if up.any() or down.any():
+                down &= ~up
+                out_d[i] = up.astype(np.int32) - down.astype(np.int32)
+                s[up | down] = 0.0
+            out_s[i] = s
+        return s
+
+
 def _sprt_batches(profile: Profile, passthrough: list[str], with_init: bool):
-    hyps = profile.hypothesis_list()
-    width = len(hyps)
-    sensor_idx = np.array([SENSORS.index(h.sensor) for h in hyps])
-    mu0 = np.array([h.mu0 for h in hyps])
-    diff = np.array([h.mu1 - h.mu0 for h in hyps])
-    s2 = np.array([h.sigma * h.sigma for h in hyps])
-    half = diff * diff / (2 * s2)
-    a, b = profile.threshold_a, profile.threshold_b
+    kernel = SprtKernel(profile)
+    width = kernel.width
 
     def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = object()
@@ -77,24 +105,21 @@ def _sprt_batches(profile: Profile, passthrough: list[str], with_init: bool):
             x = np.column_stack(
                 [batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in SENSORS]
             )
-            llr = ((x[:, sensor_idx] - mu0) * diff) / s2 - half
+            llr = kernel.llr(x)
             devs = batch.column("device_id").to_pylist()
             inits = batch.column(INIT_COL).to_pylist() if with_init else None
             out_s = np.empty((n, width))
             out_d = np.zeros((n, width), dtype=np.int32)
-            for i in range(n):
-                if devs[i] != key:
-                    key = devs[i]
-                    start = inits[i] if inits is not None else None
+            starts = [i for i in range(n) if devs[i] != (devs[i - 1] if i else key)]
+            bounds = starts + [n]
+            if not starts or starts[0] != 0:
+                bounds = [0] + bounds
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                if devs[lo] != key:
+                    key = devs[lo]
+                    start = inits[lo] if inits is not None else None
                     s = np.array(start, dtype=np.float64) if start is not None else np.zeros(width)
-                s = s + llr[i]
-                up = s >= a
-                down = s <= b
-                if up.any() or down.any():
-                    down &= ~up
-                    out_d[i] = up.astype(np.int32) - down.astype(np.int32)
-                    s[up | down] = 0.0
-                out_s[i] = s
+                s = kernel.run(llr, s, out_s, out_d, lo, hi)
             cols = [batch.column(c) for c in passthrough]
             cols.append(list_array(out_s.ravel(), width, pa.float64()))
             cols.append(list_array(out_d.ravel(), width, pa.int32()))
