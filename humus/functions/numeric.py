@@ -17,8 +17,8 @@ def round_half_away(col: Column, digits: int) -> Column:
 
 
 def clip(col: Column, lo: float, hi: float) -> Column:
-    """Clamp to [lo, hi]; null stays null."""
-    return F.least(F.greatest(col, F.lit(float(lo))), F.lit(float(hi)))
+    """Clamp to [lo, hi]; null stays null (``greatest`` and ``least`` alone would skip it)."""
+    return F.when(col.isNotNull(), F.least(F.greatest(col, F.lit(float(lo))), F.lit(float(hi))))
 
 
 def sigmoid(col: Column, scale: float) -> Column:

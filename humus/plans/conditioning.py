@@ -83,3 +83,71 @@ def condition_raw_samples(spark: SparkSession, folder: str) -> DataFrame:
     path = job_folder(spark, "conditioned_readings")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for the per-tick queries.
+
+OVERSAMPLE_ADC_SQL = """
+SELECT id,
+  CASE WHEN len(moisture_adc) > 0 THEN CAST(floor(list_sum(moisture_adc) / len(moisture_adc)) AS INTEGER) END
+    AS moisture_raw,
+  CASE WHEN len(gas_adc) > 0 THEN CAST(floor(list_sum(gas_adc) / len(gas_adc)) AS INTEGER) END AS gas_raw
+FROM raw_samples
+"""
+
+GUARD_PROBE_TEMPERATURE_SQL = """
+SELECT id, coalesce(probe_c <> -127 AND probe_c >= -10 AND probe_c <= 85, false) AS valid,
+  CASE WHEN coalesce(probe_c <> -127 AND probe_c >= -10 AND probe_c <= 85, false) THEN probe_c END AS temperature
+FROM raw_samples
+"""
+
+CALIBRATE_MOISTURE_SQL = """
+WITH o AS (SELECT id, floor(list_sum(moisture_adc) / len(moisture_adc)) AS raw FROM raw_samples),
+p AS (SELECT id, raw, (3200.0 - raw) / 2000.0 * 100.0 AS p0 FROM o),
+q AS (SELECT id, raw, CASE WHEN p0 < 5 THEN p0 * 0.85 ELSE p0 END AS p1 FROM p)
+SELECT id, CASE WHEN raw IS NULL THEN NULL
+  ELSE least(greatest(CASE WHEN p1 > 90 THEN 90 + (p1 - 90) * 0.7 ELSE p1 END, 0.0), 100.0) END AS moisture
+FROM q
+"""
+
+ATTACH_BASELINE_SQL = """
+WITH d AS (SELECT DISTINCT device_id FROM raw_samples),
+b AS (SELECT device_id, any_value(ro) AS ro FROM baselines WHERE ro > 0.5 AND ro < 150 GROUP BY device_id)
+SELECT d.device_id, coalesce(b.ro, 10.0) AS ro, b.ro IS NOT NULL AS gas_ready
+FROM d LEFT JOIN b USING (device_id)
+"""
+
+GAS_PPM_SQL = """
+WITH b AS (SELECT device_id, any_value(ro) AS ro FROM baselines WHERE ro > 0.5 AND ro < 150 GROUP BY device_id),
+v AS (SELECT s.id, floor(list_sum(s.gas_adc) / len(s.gas_adc)) / 4095.0 * 3.3 AS v, coalesce(b.ro, 10.0) AS ro
+      FROM raw_samples s LEFT JOIN b USING (device_id))
+SELECT id, CASE WHEN v > 0.05 AND v < 3.25
+  THEN least(greatest(110.47 * pow((10.0 * (3.3 - v) / v) / ro, -2.862), 0.0), 1000.0) END AS gas
+FROM v
+"""
+
+CALIBRATE_GAS_BASELINES_SQL = """
+WITH s AS (SELECT DISTINCT device_id, sample_no, gas_adc FROM clean_air),
+v AS (SELECT device_id, gas_adc / 4095.0 * 3.3 AS v FROM s)
+SELECT device_id,
+  least(greatest(coalesce(sum(CASE WHEN v > 0.05 AND v < 3.25 THEN 10.0 * (3.3 - v) / v END), 0) / 60.0 / 3.6, 0.5), 150.0)
+    AS ro,
+  count(CASE WHEN v > 0.05 AND v < 3.25 THEN 1 END) AS valid_samples
+FROM v GROUP BY device_id
+"""
+
+MOVING_AVERAGE_SQL = """
+WITH t AS (SELECT id, device_id, uptime_ms,
+    CASE WHEN lag(uptime_ms) OVER (PARTITION BY device_id ORDER BY id) IS NULL
+           OR uptime_ms <= lag(uptime_ms) OVER (PARTITION BY device_id ORDER BY id) THEN 1 ELSE 0 END AS new_session,
+    floor(list_sum(moisture_adc) / len(moisture_adc)) AS raw
+  FROM raw_samples),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY device_id ORDER BY id) AS session,
+    (3200.0 - raw) / 2000.0 * 100.0 AS p0 FROM t),
+m AS (SELECT *, CASE WHEN p0 < 5 THEN p0 * 0.85 ELSE p0 END AS p1 FROM s),
+c AS (SELECT id, device_id, session,
+    least(greatest(CASE WHEN p1 > 90 THEN 90 + (p1 - 90) * 0.7 ELSE p1 END, 0.0), 100.0) AS moisture FROM m)
+SELECT id, avg(moisture) OVER (PARTITION BY device_id, session ORDER BY id ROWS BETWEEN 7 PRECEDING AND CURRENT ROW)
+  AS moisture_ma
+FROM c
+"""

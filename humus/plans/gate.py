@@ -109,3 +109,26 @@ def parse_audit_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     return G.audit_event_counts(G.parse_audit_lines(read_table(spark, folder, "audit_lines")))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for the stateless gate queries.
+
+REQUEST_INTEGRITY_SQL = """
+SELECT id,
+  CASE WHEN method = 'POST' AND NOT contains(lower(coalesce(content_type, '')), 'application/json') THEN 415
+       WHEN coalesce(content_length, 0) > 8192 THEN 413
+       WHEN method NOT IN ('GET', 'POST', 'DELETE', 'OPTIONS', 'HEAD') THEN 405 END AS status,
+  CASE WHEN method = 'POST' AND NOT contains(lower(coalesce(content_type, '')), 'application/json')
+         THEN 'BAD_CONTENT_TYPE'
+       WHEN coalesce(content_length, 0) > 8192 THEN 'BODY_TOO_LARGE' END AS event
+FROM requests
+"""
+
+ACTIVE_BLOCKS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ip ORDER BY blocked_at DESC, until DESC, reason ASC) AS rn
+  FROM blocks WHERE blocked_at <= TIMESTAMP '2024-04-30 12:00:00')
+SELECT ip, reason, blocked_at, until,
+  CAST(ceil(date_diff('second', TIMESTAMP '2024-04-30 12:00:00', until) / 60.0) AS BIGINT) AS remaining_minutes
+FROM ranked WHERE rn = 1 AND until > TIMESTAMP '2024-04-30 12:00:00'
+"""

@@ -263,3 +263,64 @@ def export_rollup_csv(spark: SparkSession, folder: str) -> DataFrame:
     path = job_folder(spark, "export_rollup_csv")
     write_csv(out, path)
     return read_csv(spark, path, out.schema)
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for the queries SQL can state directly.
+
+LLR_MATRIX_SQL = """
+WITH h(sensor, phase, mu0, mu1, sigma) AS (VALUES
+  ('temperature', 0, 22, 35, 5), ('temperature', 1, 35, 55, 8), ('temperature', 2, 55, 65, 6),
+  ('temperature', 3, 65, 38, 9), ('temperature', 4, 38, 29, 5), ('temperature', 5, 29, 23, 3),
+  ('moisture', 0, 68, 58, 6), ('moisture', 1, 58, 44, 7), ('moisture', 2, 44, 38, 5),
+  ('moisture', 3, 38, 44, 5), ('moisture', 4, 44, 42, 4), ('moisture', 5, 42, 38, 3),
+  ('gas', 0, 55, 120, 30), ('gas', 1, 120, 250, 50), ('gas', 2, 250, 450, 70),
+  ('gas', 3, 450, 200, 80), ('gas', 4, 200, 90, 45), ('gas', 5, 90, 50, 22))
+SELECT r.id, h.sensor, h.phase,
+       (CASE h.sensor WHEN 'temperature' THEN r.temperature WHEN 'moisture' THEN r.moisture ELSE r.gas END
+         - h.mu0) * (h.mu1 - h.mu0) / (h.sigma * h.sigma)
+       - CAST((h.mu1 - h.mu0) * (h.mu1 - h.mu0) AS DOUBLE) / (2 * h.sigma * h.sigma) AS llr
+FROM readings r, h
+"""
+
+PHASE_LIKELIHOODS_SQL = """
+WITH p(phase, tlo, thi, mlo, mhi, glo, ghi) AS (VALUES
+  (0, 18, 40, 60, 85, 30, 110), (1, 38, 68, 42, 72, 80, 290), (2, 50, 72, 32, 56, 250, 620),
+  (3, 26, 60, 36, 56, 100, 510), (4, 23, 37, 36, 55, 45, 170), (5, 18, 30, 33, 52, 18, 95))
+SELECT r.id, p.phase,
+  (CASE WHEN r.temperature BETWEEN tlo AND thi THEN 1.0
+        WHEN r.temperature < tlo THEN greatest(0.0, 1.0 - (tlo - r.temperature) / 8.0)
+        ELSE greatest(0.0, 1.0 - (r.temperature - thi) / 8.0) END)
+  * (CASE WHEN r.moisture BETWEEN mlo AND mhi THEN 1.0
+        WHEN r.moisture < mlo THEN greatest(0.0, 1.0 - (mlo - r.moisture) / 10.0)
+        ELSE greatest(0.0, 1.0 - (r.moisture - mhi) / 10.0) END)
+  * (CASE WHEN r.gas BETWEEN glo AND ghi THEN 1.0
+        WHEN r.gas < glo THEN greatest(0.0, 1.0 - (glo - r.gas) / 40.0)
+        ELSE greatest(0.0, 1.0 - (r.gas - ghi) / 40.0) END) AS likelihood
+FROM readings r, p
+"""
+
+SENSOR_STATUS_SQL = """
+SELECT id, moisture BETWEEN 38 AND 72 AS moisture_ok,
+       CASE WHEN gas > 400 THEN 'critical' WHEN gas > 200 THEN 'active' ELSE 'normal' END AS gas_status
+FROM readings
+"""
+
+LOOKBACK_WINDOW_SQL = """
+SELECT * FROM readings WHERE ts >= TIMESTAMP '2024-05-01 00:00:00' - INTERVAL 7 DAY
+"""
+
+DELTAS_SQL = """
+SELECT id,
+  coalesce(temperature - lag(temperature) OVER w, 0) AS d_temperature,
+  coalesce(moisture - lag(moisture) OVER w, 0) AS d_moisture,
+  coalesce(gas - lag(gas) OVER w, 0) AS d_gas
+FROM readings WINDOW w AS (PARTITION BY device_id ORDER BY ts, id)
+"""
+
+ROLLING_STATS_SQL = """
+SELECT id,
+  avg(temperature) OVER w AS temperature_roll_mean, coalesce(stddev_samp(temperature) OVER w, 0) AS temperature_roll_std,
+  avg(moisture) OVER w AS moisture_roll_mean, coalesce(stddev_samp(moisture) OVER w, 0) AS moisture_roll_std,
+  avg(gas) OVER w AS gas_roll_mean, coalesce(stddev_samp(gas) OVER w, 0) AS gas_roll_std
+FROM readings WINDOW w AS (PARTITION BY device_id ORDER BY ts, id ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
