@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from humus.functions.numeric import round_half_away
@@ -136,37 +136,60 @@ def measures_long(enriched: DataFrame) -> DataFrame:
     )
 
 
+def value_histogram(enriched: DataFrame) -> DataFrame:
+    """(phase, sensor, value, c): how many readings carry each distinct value.
+
+    One aggregation with map-side combine.  Measures carry at most two
+    decimals within fixed ranges, so the histogram stays small at any row count.
+    """
+    return measures_long(enriched).groupBy("phase", "sensor", "value").agg(F.count(F.lit(1)).alias("c"))
+
+
+def histogram_quantiles(hist: DataFrame, probs: list[float]) -> DataFrame:
+    """Exact quantiles per (phase, sensor) from a value histogram.
+
+    The quantile at p interpolates linearly between the values at ranks
+    floor((n − 1)·p) and ceil((n − 1)·p), as Spark's ``percentile`` does.
+    """
+    w = Window.partitionBy("phase", "sensor").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    wg = Window.partitionBy("phase", "sensor")
+    ranked = hist.withColumn("_end", F.sum("c").over(w)).withColumn("_start", F.col("_end") - F.col("c")).withColumn(
+        "n", F.sum("c").over(wg))
+    aggs = [F.first("n").alias("n")]
+    for i, p in enumerate(probs):
+        pos = (F.col("n") - 1).cast("double") * F.lit(p)
+        lo = F.floor(pos)
+        hi = F.ceil(pos)
+        aggs.append(F.min(F.when((F.col("_start") <= lo) & (lo < F.col("_end")), F.col("value"))).alias(f"_lo{i}"))
+        aggs.append(F.min(F.when((F.col("_start") <= hi) & (hi < F.col("_end")), F.col("value"))).alias(f"_hi{i}"))
+        aggs.append(F.first(pos - lo).alias(f"_fr{i}"))
+    out = ranked.groupBy("phase", "sensor").agg(*aggs)
+    for i in range(len(probs)):
+        out = out.withColumn(f"_q{i}", F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_fr{i}"))
+    return out.select("phase", "sensor", F.col("n").cast("bigint").alias("n"),
+                      *[F.col(f"_q{i}") for i in range(len(probs))])
+
+
 def phase_distribution(enriched: DataFrame, min_rows: int = 10) -> DataFrame:
     """Exact box statistics per detected phase and sensor.
 
-    Quantiles interpolate linearly at position (n − 1)·p.  Spark's exact
-    ``percentile`` keeps a count per distinct value, and the measures carry
-    at most two decimals, so the state per group stays small at any row count.
-    The 18-row statistics table is broadcast back for the whisker pass.
+    Quantiles interpolate linearly at position (n − 1)·p.  Everything after the
+    one histogram aggregation works on the histogram, which is small, so the
+    raw rows are read once.
     """
-    long = measures_long(enriched)
-    stats = (
-        long.groupBy("phase", "sensor")
-        .agg(F.count(F.lit(1)).alias("n"), F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"))
-        .filter(F.col("n") >= min_rows)
-        .select(
-            "phase", "sensor", "n",
-            F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-        )
-        .withColumn("iqr", F.col("q3") - F.col("q1"))
-        .withColumn("_lo", F.col("q1") - F.lit(1.5) * F.col("iqr"))
-        .withColumn("_hi", F.col("q3") + F.lit(1.5) * F.col("iqr"))
-    )
-    joined = long.join(F.broadcast(stats), ["phase", "sensor"])
-    fences = joined.groupBy("phase", "sensor").agg(
+    hist = value_histogram(enriched)
+    q = histogram_quantiles(hist, [0.25, 0.5, 0.75]).filter(F.col("n") >= min_rows).select(
+        "phase", "sensor", "n", F.col("_q0").alias("q1"), F.col("_q1").alias("median"), F.col("_q2").alias("q3"))
+    q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumn(
+        "_lo", F.col("q1") - F.lit(1.5) * F.col("iqr")).withColumn("_hi", F.col("q3") + F.lit(1.5) * F.col("iqr"))
+    fences = hist.join(q.select("phase", "sensor", "_lo", "_hi"), ["phase", "sensor"]).groupBy("phase", "sensor").agg(
         F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("lower_whisker"),
         F.max(F.when(F.col("value") <= F.col("_hi"), F.col("value"))).alias("upper_whisker"),
-        F.count_if((F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi"))).cast("bigint").alias("outliers"),
-    )
-    return stats.join(fences, ["phase", "sensor"]).select(
-        "phase", "sensor", F.col("n").cast("bigint").alias("n"), "q1", "median", "q3", "iqr",
-        "lower_whisker", "upper_whisker", "outliers",
+        F.sum(F.when((F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi")), F.col("c")).otherwise(0))
+        .cast("bigint").alias("outliers"),
     )
+    return q.join(fences, ["phase", "sensor"]).select(
+        "phase", "sensor", "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers")
 
 
 def phase_distribution_approx(enriched: DataFrame, min_rows: int = 10, accuracy: int = 10000) -> DataFrame:
@@ -185,25 +208,29 @@ def phase_distribution_approx(enriched: DataFrame, min_rows: int = 10, accuracy:
 def phase_density(enriched: DataFrame, points: int = 100) -> DataFrame:
     """Gaussian kernel density per detected phase and sensor on an even grid.
 
-    Bandwidth h = 1.059·min(sd, iqr/1.349)·n^(−1/5).  Values are first reduced
-    to (value, count) pairs, then each distinct value meets the 100-point grid
-    of its group, so the work grows with distinct values, not rows.
+    Bandwidth h = 1.059·min(sd, iqr/1.349)·n^(−1/5).  Values are reduced to a
+    histogram once; each distinct value then meets the 100-point grid of its
+    group (at most 18 groups × 100 points, broadcast), so the work grows with
+    distinct values, not rows.
     """
-    long = measures_long(enriched)
-    counts = long.groupBy("phase", "sensor", "value").agg(F.count(F.lit(1)).alias("c"))
-    stats = long.groupBy("phase", "sensor").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.stddev_samp("value").alias("sd"),
-        F.percentile("value", [0.25, 0.75]).alias("_q"),
+    hist = value_histogram(enriched).persist()
+    moments = hist.groupBy("phase", "sensor").agg(
+        F.sum("c").alias("n"),
+        F.sum(F.col("c") * F.col("value")).alias("_s1"),
         F.min("value").alias("vmin"),
         F.max("value").alias("vmax"),
     )
-    stats = (
-        stats.withColumn("iqr", F.col("_q")[1] - F.col("_q")[0])
-        .withColumn("h", F.lit(1.059) * F.least(F.col("sd"), F.col("iqr") / F.lit(1.349))
-                    * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-        .filter((F.col("n") >= 2) & (F.col("h") > 0))
-    )
+    centred = hist.join(moments.select("phase", "sensor", "n", "_s1"), ["phase", "sensor"]).withColumn(
+        "_d", F.col("value") - F.col("_s1") / F.col("n"))
+    spread = centred.groupBy("phase", "sensor").agg(F.sum(F.col("c") * F.col("_d") * F.col("_d")).alias("_ss"))
+    quart = histogram_quantiles(hist, [0.25, 0.75]).select("phase", "sensor", (F.col("_q1") - F.col("_q0")).alias(
+        "iqr"))
+    stats = moments.join(spread, ["phase", "sensor"]).join(quart, ["phase", "sensor"]).withColumn(
+        "sd", F.sqrt(F.col("_ss") / (F.col("n") - 1)))
+    stats = stats.withColumn(
+        "h", F.lit(1.059) * F.least(F.col("sd"), F.col("iqr") / F.lit(1.349)) * F.pow(F.col("n").cast("double"),
+                                                                                         F.lit(-0.2))
+    ).filter((F.col("n") >= 2) & (F.col("h") > 0))
     grid = stats.select(
         "phase", "sensor", "n", "h",
         F.posexplode(F.transform(
@@ -213,9 +240,8 @@ def phase_density(enriched: DataFrame, points: int = 100) -> DataFrame:
     )
     inv_root = 1.0 / math.sqrt(2 * math.pi)
     z = (F.col("point") - F.col("value")) / F.col("h")
-    terms = counts.join(F.broadcast(grid), ["phase", "sensor"]).withColumn(
-        "_t", F.col("c") * F.exp(F.lit(-0.5) * z * z) * F.lit(inv_root)
-    )
+    terms = hist.join(F.broadcast(grid), ["phase", "sensor"]).withColumn(
+        "_t", F.col("c") * F.exp(F.lit(-0.5) * z * z) * F.lit(inv_root))
     return terms.groupBy("phase", "sensor", "k", "point", "n", "h").agg(F.sum("_t").alias("_s")).select(
         "phase", "sensor", F.col("k").cast("int").alias("k"), "point",
         (F.col("_s") / (F.col("n") * F.col("h"))).alias("density"),
