@@ -140,18 +140,37 @@ def initial_state_arrays(state: DataFrame, profile: Profile = DEFAULT_PROFILE) -
     )
 
 
+# A device with more rows than this is scanned in range slices on several tasks.
+HOT_DEVICE_ROWS = 2_000_000
+
+
 def sprt_scan(
     readings: DataFrame,
     profile: Profile = DEFAULT_PROFILE,
     initial: DataFrame | None = None,
     partitions: int | None = None,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Run the 18 restarting tests per exact device_id text in ascending id.
 
     Adds ``_s`` (state after the row, after any restart) and ``_d`` (decision
     +1, −1 or 0) as arrays indexed sensor-major by hypothesis.  ``initial`` is a
     saved unrounded state (see :func:`detector_state`) to resume from.
+
+    Each device normally streams through one task.  When the busiest device
+    holds more than ``slice_rows`` rows (default ``HOT_DEVICE_ROWS``), every
+    device's history is instead cut into range slices of about that size and
+    scanned in parallel (:mod:`humus.operators.sprt_sliced`), with identical
+    results.
     """
+    from humus.operators import sprt_sliced
+
+    limit = slice_rows or HOT_DEVICE_ROWS
+    top = sprt_sliced.largest_device_rows(readings)
+    if top > limit:
+        total = readings.count()
+        slices = max(int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // limit))
+        return sprt_sliced.sliced_sprt_scan(readings, profile, initial, slices)
     passthrough = list(readings.columns)
     source = readings
     if initial is not None:
