@@ -234,22 +234,23 @@ def _condition_batches(interval_ms: int):
             if n == 0:
                 continue
             devs = batch.column("device_id").to_pylist()
+            sessions = batch.column("session").to_pylist()
             ups = batch.column("uptime_ms").to_pylist()
             t_in = batch.column("t_in").to_pylist()
             m_in = batch.column("m_in").to_pylist()
             g_in = batch.column("g_in").to_pylist()
-            sess = np.empty(n, dtype=np.int32)
             out = np.empty((n, 3))
             kept = np.zeros(n, dtype=bool)
             for i in range(n):
-                if devs[i] != key:
-                    key = devs[i]
+                if (devs[i], sessions[i]) != key:
+                    key = (devs[i], sessions[i])
                     state = NodeState()
-                sess[i], out[i, 0], out[i, 1], out[i, 2], kept[i] = state.step(
+                _, out[i, 0], out[i, 1], out[i, 2], kept[i] = state.step(
                     ups[i], t_in[i], m_in[i], g_in[i], interval_ms)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("device_id"), batch.column("ts"), batch.column("uptime_ms"),
-                 pa.array(sess), pa.array(out[:, 0]), pa.array(out[:, 1]), pa.array(out[:, 2]), pa.array(kept)],
+                 batch.column("session"), pa.array(out[:, 0]), pa.array(out[:, 1]), pa.array(out[:, 2]),
+                 pa.array(kept)],
                 names=[f.name for f in SCAN_SCHEMA.fields],
             )
 
@@ -258,9 +259,16 @@ def _condition_batches(interval_ms: int):
 
 def smooth_and_throttle(inputs: DataFrame, interval_ms: int = SEND_INTERVAL_MS,
                         partitions: int | None = None) -> DataFrame:
-    """Per device in ascending id: boot sessions, smoothed-with-hold values and the throttle flag."""
-    cols = inputs.select("id", "device_id", "ts", "uptime_ms", "t_in", "m_in", "g_in")
-    return keyed_scan(cols, ["device_id"], ["id"], _condition_batches(interval_ms), SCAN_SCHEMA, partitions)
+    """Per device and boot session in ascending id: smoothed-with-hold values and the throttle flag.
+
+    Boot sessions are numbered JVM-side with a window; each session starts from
+    fresh firmware state, so the Python scan is keyed by (device, session) and
+    a device's sessions spread over tasks.
+    """
+    cols = sessions(inputs.select("id", "device_id", "ts", "uptime_ms", "t_in", "m_in", "g_in")).withColumn(
+        "session", F.col("session").cast("int"))
+    return keyed_scan(cols, ["device_id", "session"], ["id"], _condition_batches(interval_ms), SCAN_SCHEMA,
+                      partitions)
 
 
 def stamp(ts: Column, uptime_ms: Column) -> Column:
