@@ -98,16 +98,19 @@ def phase_segments(detected: DataFrame) -> DataFrame:
 
 
 def phase_dwell_summary(segments: DataFrame) -> DataFrame:
-    """Per device and phase: segment count, closed-segment seconds, and whether the last segment is it."""
-    last = segments.groupBy("device_id").agg(F.max_by("phase", "seq").alias("_last_phase"))
+    """Per device and phase: segment count, closed-segment seconds, and whether the last segment is it.
+
+    The device's last segment is found with a window over its segments, so the
+    segment table is read once.
+    """
     seconds = F.when(
         F.col("end_ts").isNotNull(),
         F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts")),
     )
-    per = segments.groupBy("device_id", "phase").agg(
+    last = F.max("seq").over(Window.partitionBy("device_id"))
+    flagged = segments.withColumn("_is_last", F.col("seq") == last)
+    return flagged.groupBy("device_id", "phase").agg(
         F.count(F.lit(1)).cast("bigint").alias("segments"),
         F.coalesce(F.sum(seconds), F.lit(0)).cast("bigint").alias("seconds"),
-    )
-    return per.join(last, "device_id").select(
-        "device_id", "phase", "segments", "seconds", (F.col("phase") == F.col("_last_phase")).alias("open")
+        F.max("_is_last").alias("open"),
     )

@@ -177,7 +177,8 @@ def phase_distribution(enriched: DataFrame, min_rows: int = 10) -> DataFrame:
     one histogram aggregation works on the histogram, which is small, so the
     raw rows are read once.
     """
-    hist = value_histogram(enriched)
+    # The histogram feeds three branches; checkpointing it keeps the detector pass to one.
+    hist = value_histogram(enriched).checkpoint()
     q = histogram_quantiles(hist, [0.25, 0.5, 0.75]).filter(F.col("n") >= min_rows).select(
         "phase", "sensor", "n", F.col("_q0").alias("q1"), F.col("_q1").alias("median"), F.col("_q2").alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumn(
@@ -213,7 +214,7 @@ def phase_density(enriched: DataFrame, points: int = 100) -> DataFrame:
     group (at most 18 groups × 100 points, broadcast), so the work grows with
     distinct values, not rows.
     """
-    hist = value_histogram(enriched).persist()
+    hist = value_histogram(enriched).checkpoint()
     moments = hist.groupBy("phase", "sensor").agg(
         F.sum("c").alias("n"),
         F.sum(F.col("c") * F.col("value")).alias("_s1"),
