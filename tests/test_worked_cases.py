@@ -187,3 +187,22 @@ def test_client_resolution_and_route(spark):
     df = gate.resolve_requests(spark.createDataFrame(rows, REQ))
     out = {r["id"]: (r["client_ip"], r["route"]) for r in df.collect()}
     assert out == {1: ("203.0.113.7", "history"), 2: ("garbage", "")}
+
+
+def test_previous_rows_cross_sparse_days(spark):
+    # Made-up readings: one a day for two days, then two on the third day.
+    rows = [(1, "d", dt.datetime(2024, 3, 1, 9), 10.0, 50.0, 1.0), (2, "d", dt.datetime(2024, 3, 2, 9), 20.0, 50.0, 1.0),
+            (3, "d", dt.datetime(2024, 3, 3, 9), 40.0, 50.0, 1.0), (4, "d", dt.datetime(2024, 3, 3, 10), 70.0, 50.0, 1.0)]
+    df = spark.createDataFrame(rows, READING)
+    out = {r["id"]: r for r in features.add_features(df).collect()}
+    assert [out[i]["d_temperature"] for i in (1, 2, 3, 4)] == [0.0, 10.0, 20.0, 30.0]
+    assert [out[i]["temperature_roll_mean"] for i in (1, 2, 3, 4)] == pytest.approx([10.0, 15.0, 70 / 3, 130 / 3])
+    assert out[4]["temperature_roll_std"] == pytest.approx(25.166115, abs=1e-6)
+
+
+def test_segments_continue_across_days(spark):
+    rows = [(i, "d", dt.datetime(2024, 3, 1 + i // 2, 9 + i % 2), 30.0, 50.0, 100.0, p)
+            for i, p in enumerate([0, 0, 0, 1, 1, 0])]
+    df = spark.createDataFrame(rows, READING + ", phase INT").withColumn("phase_name", F.lit("x"))
+    segs = sorted((r["seq"], r["phase"], r["rows"], r["end_ts"] is None) for r in features.phase_segments(df).collect())
+    assert segs == [(1, 0, 3, False), (2, 1, 2, False), (3, 0, 1, True)]
