@@ -150,7 +150,9 @@ def phase_segments(detected: DataFrame) -> DataFrame:
     count within each (device, day) plus the device's count from earlier days,
     and each segment meets its successor by an equi-join on (device, seq + 1).
     """
-    base = with_previous(detected.select("device_id", "ts", "id", "phase", "phase_name"), ["phase"], depth=1)
+    # The row table feeds several branches; checkpointing it keeps the detector pass to one.
+    rows = detected.select("device_id", "ts", "id", "phase", "phase_name").checkpoint()
+    base = with_previous(rows, ["phase"], depth=1)
     flagged = base.withColumn("_chg", F.when(F.col("_p1_phase").eqNullSafe(F.col("phase")), 0).otherwise(1)).withColumn(
         "_day", F.to_date("ts"))
     wl = Window.partitionBy("device_id", "_day").orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, 0)
