@@ -181,7 +181,7 @@ def test_long_event_names_are_kept_whole(spark):
 
 
 def test_client_resolution_and_route(spark):
-    rows = [(1, T0, "GET", "/kompos/api/history.php?hours=5", {}, "10.0.0.9", "unknown", None, "203.0.113.7, 10.0.0.1",
+    rows = [(1, T0, "GET", "/compost/api/history.php?hours=5", {}, "10.0.0.9", "unknown", None, "203.0.113.7, 10.0.0.1",
              None, 0, "", None),
             (2, T0, "GET", "/", {}, "garbage", None, None, None, None, 0, "", None)]
     df = gate.resolve_requests(spark.createDataFrame(rows, REQ))
