@@ -151,3 +151,29 @@ SELECT id, avg(moisture) OVER (PARTITION BY device_id, session ORDER BY id ROWS
   AS moisture_ma
 FROM c
 """
+
+
+def boot_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and boot session: first and last tick, tick count, uptime span and clock coverage.
+
+    A session starts at a device's first tick and at every tick whose uptime is
+    not greater than the previous one's (a reboot), as the filters see it.
+    """
+    ticks = C.sessions(samples(spark, folder).select("id", "device_id", "ts", "uptime_ms"))
+    return ticks.groupBy("device_id", F.col("session").cast("int").alias("session")).agg(
+        F.min("id").alias("first_id"), F.max("id").alias("last_id"),
+        F.count(F.lit(1)).cast("bigint").alias("ticks"),
+        (F.max("uptime_ms") - F.min("uptime_ms")).alias("uptime_span_ms"),
+        F.count("ts").cast("bigint").alias("clocked_ticks"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+    )
+
+
+BOOT_SESSIONS_SQL = """
+WITH t AS (SELECT *, CASE WHEN lag(uptime_ms) OVER w IS NULL OR uptime_ms <= lag(uptime_ms) OVER w THEN 1 ELSE 0 END
+  AS new_session FROM raw_samples WINDOW w AS (PARTITION BY device_id ORDER BY id)),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY device_id ORDER BY id) AS session FROM t)
+SELECT device_id, CAST(session AS INTEGER) AS session, min(id) AS first_id, max(id) AS last_id, count(*) AS ticks,
+  max(uptime_ms) - min(uptime_ms) AS uptime_span_ms, count(ts) AS clocked_ticks, min(ts) AS first_ts, max(ts) AS last_ts
+FROM s GROUP BY ALL
+"""

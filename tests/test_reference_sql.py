@@ -25,6 +25,7 @@ CASES = [
     ("moving_average", CN.moving_average, CN.MOVING_AVERAGE_SQL, ["id"]),
     ("request_integrity", GT.request_integrity, GT.REQUEST_INTEGRITY_SQL, ["id"]),
     ("active_blocks", GT.active_blocks, GT.ACTIVE_BLOCKS_SQL, ["ip"]),
+    ("boot_sessions", CN.boot_sessions, CN.BOOT_SESSIONS_SQL, ["device_id", "session"]),
 ]
 
 

@@ -206,3 +206,18 @@ def test_segments_continue_across_days(spark):
     df = spark.createDataFrame(rows, READING + ", phase INT").withColumn("phase_name", F.lit("x"))
     segs = sorted((r["seq"], r["phase"], r["rows"], r["end_ts"] is None) for r in features.phase_segments(df).collect())
     assert segs == [(1, 0, 3, False), (2, 1, 2, False), (3, 0, 1, True)]
+
+
+def test_reject_summary_counts_every_payload(spark, data_dir):
+    import os
+
+    from humus.plans.payloads import reject_summary, validate_payloads
+
+    folder = os.path.join(data_dir, "sf0.01")
+    summary = reject_summary(spark, folder)
+    total = summary.agg(F.sum("payloads")).first()[0]
+    assert total == spark.read.parquet(os.path.join(folder, "payloads.parquet")).count()
+    by_outcome = {r[0]: r[1] for r in summary.groupBy("outcome").agg(F.sum("payloads")).collect()}
+    checked = validate_payloads(spark, folder)
+    expected = {r[0] or "accepted": r[1] for r in checked.groupBy("reject_reason").count().collect()}
+    assert by_outcome == expected
