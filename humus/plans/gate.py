@@ -129,6 +129,7 @@ WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY ip ORDER BY blocked_at DESC, until DESC, reason ASC) AS rn
   FROM blocks WHERE blocked_at <= TIMESTAMP '2024-04-30 12:00:00')
 SELECT ip, reason, blocked_at, until,
-  CAST(ceil(date_diff('second', TIMESTAMP '2024-04-30 12:00:00', until) / 60.0) AS BIGINT) AS remaining_minutes
+  CAST(ceil(date_diff('microsecond', TIMESTAMP '2024-04-30 12:00:00', until) / 60000000.0) AS BIGINT)
+    AS remaining_minutes
 FROM ranked WHERE rn = 1 AND until > TIMESTAMP '2024-04-30 12:00:00'
 """

@@ -36,3 +36,11 @@ def test_matches_reference_sql(spark, data_dir, name, job, sql, key, scale):
     rows = [r.asDict() for r in job(spark, folder).collect()]
     ref = duck_rows(folder, sql)
     assert_same_rows(rows, ref, key, tol=1e-9)
+
+
+def test_active_blocks_at_larger_scale(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    rows = [r.asDict() for r in GT.active_blocks(spark, folder).collect()]
+    ref = duck_rows(folder, GT.ACTIVE_BLOCKS_SQL)
+    assert ref, "the larger tables hold live blocks at the report time"
+    assert_same_rows(rows, ref, ["ip"])
