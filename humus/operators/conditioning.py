@@ -292,14 +292,130 @@ def to_readings(scanned: DataFrame) -> DataFrame:
     )
 
 
-def sessions(samples: DataFrame) -> DataFrame:
-    """Boot session number per tick: a new session at a device's first tick and at each reboot."""
+# A device with more ticks than this has its boot sessions numbered over range slices.
+HOT_DEVICE_TICKS = 2_000_000
+
+
+def sessions(samples: DataFrame, slice_rows: int | None = None) -> DataFrame:
+    """Boot session number per tick: a new session at a device's first tick and at each reboot.
+
+    A lag window over each device in id order; when the busiest device has more
+    than ``slice_rows`` ticks (default ``HOT_DEVICE_TICKS``) the numbering runs
+    over range slices instead (:func:`range_sessions`), with the same numbers.
+    """
+    limit = slice_rows or HOT_DEVICE_TICKS
+    top = samples.groupBy("device_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    if top > limit:
+        total = samples.count()
+        n = max(int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // limit))
+        return range_sessions(samples, n)
     w = Window.partitionBy("device_id").orderBy("id")
     prev = F.lag("uptime_ms").over(w)
     flagged = samples.withColumn("_new", F.when(prev.isNull() | (F.col("uptime_ms") <= prev), 1).otherwise(0))
     return flagged.withColumn("session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
 
 
+def _run_bounds(devs: list) -> list[tuple[int, int]]:
+    starts = [i for i in range(len(devs)) if i == 0 or devs[i] != devs[i - 1]]
+    return list(zip(starts, starts[1:] + [len(devs)]))
+
+
+def _local_flags(ups: np.ndarray, lo: int, hi: int) -> np.ndarray:
+    """Reboot flags inside one device run of a slice; the run's first tick is left at 0."""
+    flags = np.zeros(hi - lo, dtype=np.int64)
+    if hi - lo > 1:
+        flags[1:] = (ups[lo + 1:hi] <= ups[lo:hi - 1]).astype(np.int64)
+    return flags
+
+
+def _slice_edges():
+    schema = T.StructType([
+        T.StructField("pid", T.IntegerType()), T.StructField("which", T.StringType()),
+        T.StructField("device_id", T.StringType()), T.StructField("first_up", T.LongType()),
+        T.StructField("last_up", T.LongType()), T.StructField("inner", T.LongType()),
+    ])
+
+    def fn(batches):
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        frames = [b.to_pandas() for b in batches if b.num_rows]
+        if not frames:
+            return
+        import pandas as pd
+
+        rows = pd.concat(frames, ignore_index=True)
+        devs = rows["device_id"].tolist()
+        ups = rows["uptime_ms"].to_numpy(dtype=np.int64)
+        bounds = _run_bounds(devs)
+        edges = [("first", bounds[0]), ("last", bounds[-1])]
+        out = {f.name: [] for f in schema.fields}
+        for which, (lo, hi) in edges:
+            for name, value in (("pid", pid), ("which", which), ("device_id", devs[lo]), ("first_up", int(ups[lo])),
+                                ("last_up", int(ups[hi - 1])), ("inner", int(_local_flags(ups, lo, hi).sum()))):
+                out[name].append(value)
+        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+            ("pid", pa.int32()), ("which", pa.string()), ("device_id", pa.string()), ("first_up", pa.int64()),
+            ("last_up", pa.int64()), ("inner", pa.int64())]))
+
+    return fn, schema
+
+
+def range_sessions(samples: DataFrame, slices: int) -> DataFrame:
+    """Session numbers over range slices of (device_id, id): only two edge rows per slice reach the driver.
+
+    Each slice reports its first and last device run (first and last uptime,
+    reboots inside the run).  Walking the slices in order gives, for each
+    slice's first run, the session count carried in from earlier slices and
+    whether its first tick is a reboot; every other run starts a new device.
+    """
+    ordered = samples.repartitionByRange(slices, "device_id", "id").sortWithinPartitions("device_id", "id").checkpoint()
+    edge_fn, edge_schema = _slice_edges()
+    edges = ordered.select("device_id", "id", "uptime_ms").mapInArrow(edge_fn, edge_schema).collect()
+    by_pid: dict[int, dict] = {}
+    for r in edges:
+        by_pid.setdefault(r["pid"], {})[r["which"]] = r
+    carry = None
+    starts: dict[int, tuple[int, int]] = {}
+    for pid in sorted(by_pid):
+        first, last = by_pid[pid]["first"], by_pid[pid]["last"]
+        if carry is not None and carry[0] == first["device_id"]:
+            offset, flag = carry[2], 1 if first["first_up"] <= carry[1] else 0
+        else:
+            offset, flag = 0, 1
+        starts[pid] = (offset, flag)
+        count = offset + flag + first["inner"]
+        same_run = first["device_id"] == last["device_id"] and first["first_up"] == last["first_up"]
+        if not same_run:
+            count = 1 + last["inner"]
+        carry = (last["device_id"], last["last_up"], count)
+
+    out_schema = T.StructType(samples.schema.fields + [T.StructField("session", T.LongType())])
+
+    def number(batches):
+        from pyspark import TaskContext
+
+        import pandas as pd
+
+        pid = TaskContext.get().partitionId()
+        frames = [b.to_pandas() for b in batches if b.num_rows]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        devs = rows["device_id"].tolist()
+        ups = rows["uptime_ms"].to_numpy(dtype=np.int64)
+        session = np.empty(len(rows), dtype=np.int64)
+        for i, (lo, hi) in enumerate(_run_bounds(devs)):
+            flags = _local_flags(ups, lo, hi)
+            offset, flag = starts.get(pid, (0, 1)) if i == 0 else (0, 1)
+            flags[0] = flag
+            session[lo:hi] = offset + np.cumsum(flags)
+        rows["session"] = session
+        yield pa.RecordBatch.from_pandas(rows, preserve_index=False)
+
+    return ordered.mapInArrow(number, out_schema)
+
+
 def moving_average(samples: DataFrame, n: int = MA_WINDOW) -> DataFrame:
     """Trailing mean of calibrated moisture over up to n ticks of the same boot session."""
     df = sessions(samples).withColumn("_m", calibrate_moisture(oversample(F.col("moisture_adc"))))
