@@ -267,8 +267,11 @@ def rollup_bands(hourly: DataFrame) -> DataFrame:
 
 def daily_alert_counts(alerted: DataFrame) -> DataFrame:
     """Per device, calendar day and alert code: how many readings raised it."""
+    # explode_outer plus a filter on the generated column: a plain explode lets Spark infer a size(alerts) > 0
+    # filter and push it below the projections, where it would inline the whole health expression again.
     return (
-        alerted.select("device_id", F.to_date("ts").alias("day"), F.explode("alerts").alias("alert"))
+        alerted.select("device_id", F.to_date("ts").alias("day"), F.explode_outer("alerts").alias("alert"))
+        .filter(F.col("alert").isNotNull())
         .groupBy("device_id", "day", "alert")
         .agg(F.count(F.lit(1)).cast("bigint").alias("readings"))
     )
