@@ -133,3 +133,35 @@ SELECT ip, reason, blocked_at, until,
     AS remaining_minutes
 FROM ranked WHERE rn = 1 AND until > TIMESTAMP '2024-04-30 12:00:00'
 """
+
+AUDIT_EVENT_COUNTS_SQL = r"""
+WITH l AS (SELECT regexp_replace(line, '\r$', '') AS l FROM audit_lines),
+m AS (SELECT regexp_extract(l, '^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) \| (.*?) \| IP=(.*?) \| (.*)$',
+                            ['ts', 'event', 'ip', 'ctx']) AS g
+      FROM l WHERE regexp_matches(l, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \| .*? \| IP=.*? \| .*$'))
+SELECT CAST(try_strptime(g.ts, '%Y-%m-%d %H:%M:%S') AS DATE) AS day, trim(g.event) AS event, count(*) AS lines,
+       count(DISTINCT trim(g.ip)) AS addresses
+FROM m WHERE try_strptime(g.ts, '%Y-%m-%d %H:%M:%S') IS NOT NULL GROUP BY ALL
+"""
+
+SANITIZE_REQUEST_PARAMS_SQL = r"""
+WITH p AS (SELECT id, params['device_id'] AS dev, params['level'] AS lvl,
+                  trim(params['hours'], ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(0)) AS h,
+                  trim(params['limit'], ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(0)) AS lim,
+                  trim(params['days'], ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(0)) AS d
+           FROM requests),
+c AS (SELECT *,
+        left(trim(regexp_replace(regexp_replace(dev, '<[^>]*>|<[^>]*$', '', 'g'), '[' || chr(0) || chr(13) || chr(10) || ']', '', 'g'),
+                  ' ' || chr(9) || chr(11)), 64) AS dev_c,
+        left(trim(regexp_replace(regexp_replace(lvl, '<[^>]*>|<[^>]*$', '', 'g'), '[' || chr(0) || chr(13) || chr(10) || ']', '', 'g'),
+                  ' ' || chr(9) || chr(11)), 64) AS lvl_c,
+        CASE WHEN regexp_full_match(h, '[+-]?(0|[1-9][0-9]*)') THEN TRY_CAST(h AS INTEGER) END AS h_n,
+        CASE WHEN regexp_full_match(lim, '[+-]?(0|[1-9][0-9]*)') THEN TRY_CAST(lim AS INTEGER) END AS lim_n,
+        CASE WHEN regexp_full_match(d, '[+-]?(0|[1-9][0-9]*)') THEN TRY_CAST(d AS INTEGER) END AS d_n
+      FROM p)
+SELECT id, CASE WHEN dev IS NULL THEN 'D1R32_01' ELSE dev_c END AS device_id, lvl_c AS level,
+  CASE WHEN h_n BETWEEN 1 AND 8760 THEN h_n ELSE 24 END AS hours,
+  CASE WHEN lim_n BETWEEN 1 AND 5000 THEN lim_n ELSE 500 END AS "limit",
+  CASE WHEN d_n BETWEEN 1 AND 90 THEN d_n ELSE 7 END AS days
+FROM c
+"""

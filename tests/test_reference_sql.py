@@ -26,6 +26,8 @@ CASES = [
     ("request_integrity", GT.request_integrity, GT.REQUEST_INTEGRITY_SQL, ["id"]),
     ("active_blocks", GT.active_blocks, GT.ACTIVE_BLOCKS_SQL, ["ip"]),
     ("boot_sessions", CN.boot_sessions, CN.BOOT_SESSIONS_SQL, ["device_id", "session"]),
+    ("audit_event_counts", GT.audit_event_counts, GT.AUDIT_EVENT_COUNTS_SQL, ["day", "event"]),
+    ("sanitize_request_params", GT.sanitize_request_params, GT.SANITIZE_REQUEST_PARAMS_SQL, ["id"]),
 ]
 
 
