@@ -16,7 +16,6 @@ from humus.operators import detection, features, health, rollups
 from humus.operators.enrich import enrich_readings
 from humus.sources.tables import read_table
 from humus.sources.workspace import job_folder
-from humus.profile import DEFAULT_PROFILE
 
 # Reference time and spans of the history and lookback reports.
 HISTORY_AS_OF = dt.datetime(2024, 5, 1)
