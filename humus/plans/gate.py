@@ -83,12 +83,7 @@ def gate_requests(spark: SparkSession, folder: str) -> DataFrame:
         F.col("client_ip").alias("ip"), F.col("block_reason").alias("reason"), F.col("ts").alias("blocked_at"),
         F.timestamp_add("MINUTE", F.col("block_minutes"), F.col("ts")).alias("until"))
     blocks.write.mode("overwrite").parquet(f"{root}/blocks")
-    counted = verdicts.filter(F.col("count").isNotNull() | (F.col("event") == "REQUEST") |
-                              F.col("status").isin(415, 413, 405))
-    counters = counted.groupBy("client_ip").agg(
-        F.max_by(F.struct("_minute", "_hour", "ts"), F.col("id")).alias("_last"))
-    counters.select(F.md5(F.encode("client_ip", "UTF-8")).alias("ip_hash"), "_last.*").write.mode(
-        "overwrite").parquet(f"{root}/counters")
+    G.counter_state(verdicts).write.mode("overwrite").parquet(f"{root}/counters")
     out = verdicts.select("id", "client_ip", "route", "status", "event", "block_minutes")
     out.write.mode("overwrite").parquet(f"{root}/verdicts")
     return spark.read.parquet(f"{root}/verdicts")
