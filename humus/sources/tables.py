@@ -48,9 +48,9 @@ def read_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     """Typed scan of stored or exported readings; numbers that do not parse become null."""
     schema = schema_of("readings")
     if fmt == "parquet":
-        return spark.read.parquet(path).select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in
-              spark.read.parquet(path).columns]
+        stored = spark.read.parquet(path)
+        return stored.select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in stored.columns]
         )
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     reader = spark.read.schema(text_schema)
