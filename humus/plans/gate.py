@@ -89,6 +89,12 @@ def gate_requests(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/verdicts")
 
 
+def gate_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request day and status class, how many requests the replayed gate refused and how many distinct
+    client addresses they came from."""
+    return G.refusal_summary(_verdicts(spark, folder))
+
+
 def write_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """The gate's audit lines, written as text files and returned with their keys."""
     lines = G.audit_lines(_verdicts(spark, folder))
