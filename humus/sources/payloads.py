@@ -7,6 +7,8 @@ expression over that map, so the whole path stays inside whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +45,16 @@ def fields_expr(body: Column) -> Column:
     return F.when(shaped & parsed.isNotNull() & (F.size(parsed) > 0), parsed)
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per payload: raw body, bad_json flag and the top-level fields as text."""
+def parse_payloads(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per payload: raw body, bad_json flag and the top-level fields as text.
+
+    ``keep`` names further payload columns to carry along, so callers need no join back by id.
+    """
     parsed = payloads.withColumn("_f", fields_expr(F.col("body")))
     return parsed.select(
         "id",
         "received_at",
+        *keep,
         F.col("body").alias("raw"),
         F.col("_f").isNull().alias("bad_json"),
         F.coalesce(F.col("_f"), F.create_map().cast("map<string,string>")).alias("fields"),

@@ -221,3 +221,24 @@ def test_reject_summary_counts_every_payload(spark, data_dir):
     checked = validate_payloads(spark, folder)
     expected = {r[0] or "accepted": r[1] for r in checked.groupBy("reject_reason").count().collect()}
     assert by_outcome == expected
+
+
+def test_reject_summary_peers_equal_a_join_on_id(spark, data_dir):
+    import os
+
+    from humus.plans.payloads import reject_summary, validate_payloads
+
+    folder = os.path.join(data_dir, "odd")
+    got = {(r["day"], r["outcome"]): (r["payloads"], r["peers"]) for r in reject_summary(spark, folder).collect()}
+    checked = validate_payloads(spark, folder).select("id", "reject_reason").toPandas()
+    peers = spark.read.parquet(os.path.join(folder, "payloads.parquet")).select(
+        "id", "received_at", "remote_addr").toPandas()
+    joined = checked.merge(peers, on="id")
+    assert len(joined) == len(checked)
+    expected = {}
+    for row in joined.itertuples():
+        key = (row.received_at.date(), row.reject_reason if isinstance(row.reject_reason, str) else "accepted")
+        count, addrs = expected.get(key, (0, set()))
+        addrs.add(row.remote_addr)
+        expected[key] = (count + 1, addrs)
+    assert got == {k: (n, len(a)) for k, (n, a) in expected.items()}
