@@ -9,10 +9,12 @@ used as often as its lengths last. Pieces then look up their place in the plan.
 
 from __future__ import annotations
 
+import json
 import os
 import string
 from array import array
 from collections.abc import Iterator
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from humus.llm.storage import write_and_read
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+_TOKEN_ID = attrgetter("id")
 _PUNCTUATION = string.punctuation.replace("'", "")
 
 
@@ -46,7 +50,9 @@ class WordEncoder(dict):
 
     def __init__(self, tokenizer: str) -> None:
         self.whole = Tokenizer.from_str(tokenizer)
-        self.merges = self.whole.model
+        model = json.loads(tokenizer)["model"]
+        self.merges = BPE(vocab=model["vocab"], merges=[tuple(x) for x in model["merges"]], cache_capacity=0,
+                          end_of_word_suffix=model["end_of_word_suffix"])  # this dict is the cache
         self.letters = _byte_letters()
         self.tails = {"": b""}
 
@@ -61,7 +67,7 @@ class WordEncoder(dict):
                 self.tails = self.tails if len(self.tails) < 10_000 else {"": b""}
                 self.tails[tail] = self._ids(tail)
             spelled = body.lower().encode().decode("latin-1").translate(self.letters)
-            ids = array("I", [token.id for token in self.merges.tokenize(spelled)]).tobytes() + self.tails[tail]
+            ids = array("I", map(_TOKEN_ID, self.merges.tokenize(spelled))).tobytes() + self.tails[tail]
         else:
             ids = self._ids(text)
         self[word] = ids

@@ -3,14 +3,15 @@
 The best split of a word into vocabulary pieces is found by running scores from
 its start. Scores of a prefix do not depend on what follows, so words are put in
 a trie and each shared prefix is scored once; the node where a word ends keeps
-its number of tokens. Every task grows its own trie, starts afresh when it
-reaches its largest size, and needs no shuffle.
+its number of tokens. Every worker grows its own trie, starts afresh when
+it reaches its largest size, and needs no shuffle.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,11 +33,18 @@ def read_vocabulary(path: str) -> dict[str, float]:
 
 
 class ScoreTrie:
-    """Token counts of words; a character outside the vocabulary counts one token for each UTF-8 byte."""
+    """Token counts of words; a character outside the vocabulary counts one token for each UTF-8 byte.
+
+    A word's trailing punctuation is a pre-token of its own, as no piece of letters ends in punctuation.
+    """
 
     def __init__(self, scores: dict[str, float]) -> None:
-        self.scores, self.longest = scores, max(map(len, scores), default=1)
+        self.scores = scores
         self.byte_score = min(scores.values(), default=0.0) - 1
+        sizes: dict[str, set[int]] = {}
+        for piece in scores:
+            sizes.setdefault(piece[-2:], set()).add(len(piece))
+        self.sizes = {ending: tuple(sorted(x)) for ending, x in sizes.items()}
         self._restart()
 
     def _restart(self) -> None:
@@ -50,27 +58,39 @@ class ScoreTrie:
         if known is None:
             if len(self.best) > MAX_NODES:
                 self._restart()
-            known = self.ends[word] = self._insert(SPACE + word.decode("utf-8", "replace"))
+            text = word.decode("utf-8", "replace")
+            body = text.rstrip(string.punctuation)
+            known = self._insert(SPACE + body)
+            known += self._insert(text[len(body):]) if len(body) < len(text) else 0
+            self.ends[word] = known
         return known
 
     def _insert(self, text: str) -> int:
-        path, at = [0], 0
+        path, at, nodes = [0], 0, self.next
         for end, letter in enumerate(text, 1):
             key = at << 21 | ord(letter)
-            at = self.next.get(key, 0)
+            at = nodes.get(key, 0)
             if not at:
-                at = self.next[key] = len(self.best)
-                n_bytes = len(letter.encode("utf-8", "replace"))
-                best, tokens = self.best[path[-1]] + n_bytes * self.byte_score, self.tokens[path[-1]] + n_bytes
-                for start in range(max(0, end - self.longest), end):
-                    score = self.scores.get(text[start:end])
-                    if score is not None and self.best[path[start]] + score > best:
-                        best, tokens = self.best[path[start]] + score, self.tokens[path[start]] + 1
-                self.best.append(best)
-                self.tokens.append(tokens)
+                at = nodes[key] = len(self.best)
+                self._score(text, end, path)
             path.append(at)
         return self.tokens[at]
 
+    def _score(self, text: str, end: int, path: list[int]) -> None:
+        """Append the best score and token count of the prefix that ends at `end`."""
+        n_bytes = len(text[end - 1].encode("utf-8", "replace"))
+        best, tokens = self.best[path[-1]] + n_bytes * self.byte_score, self.tokens[path[-1]] + n_bytes
+        for size in (1, *self.sizes.get(text[max(end - 2, 0): end], ())):
+            if size <= end and (score := self.scores.get(text[end - size: end])) is not None:
+                before = path[end - size]
+                if self.best[before] + score > best:
+                    best, tokens = self.best[before] + score, self.tokens[before] + 1
+        self.best.append(best)
+        self.tokens.append(tokens)
+
+
+_tries: dict[str, ScoreTrie] = {}
+
 
 def count_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """(doc_id, n_words, n_tokens) for every row; null and empty texts have none."""
@@ -78,7 +98,7 @@ def count_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = ScoreTrie(shared.value)
+        trie = _tries[path] = _tries.get(path) or ScoreTrie(shared.value)
         for batch in batches:
             words, tokens = [], []
             for text in batch.column(1).cast(pa.binary()):
