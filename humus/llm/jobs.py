@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from humus.llm import decontamination, near_duplicates, substrings, url_filter, warc
+from humus.llm import (
+    decontamination, licenses, near_duplicates, packing, quality, substrings, token_counts, toxicity, url_filter, warc,
+)
 from humus.sources.workspace import job_folder
 
 URL_RULES = [
@@ -23,6 +25,16 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The sequence and place of every piece of every tokenised document."""
+    return packing.packed_documents(_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words and tokens each document has."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"))
+
+
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the class of equal and nearly equal texts it belongs to."""
     return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
@@ -38,6 +50,22 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are toxic, by models fitted on the labelled ones."""
+    return toxicity.toxic_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality measures and whether it stays."""
+    judged = quality.document_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licence notices each document holds."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words repeated passages cover, and the digest of the text without them."""
     kept = substrings.remove_repeated_passages(_table(spark, folder, "documents"))

@@ -125,7 +125,8 @@ def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A stratum without enough labelled documents to prove a cutoff keeps all that
     pass the base rule; a null language is a stratum of its own.
     """
-    measured = with_measures(docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("stratum"))).drop("text")
+    measured = with_measures(docs.select(
+        "doc_id", "text", F.xxhash64("text").alias("text_key"), F.coalesce("lang", F.lit("")).alias("stratum"))).drop("text")
     measured = write_and_read(measured, "quality-measures")
     cutoffs = write_and_read(choose_cutoffs(measured, labels), "quality-cutoffs")
     return judged(measured, cutoffs)
@@ -133,9 +134,7 @@ def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of `docs` that the quality rules keep, with all their columns."""
-    short = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("stratum"))
-    known = short.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    measured = write_and_read(with_measures(known).drop("text"), "quality-measures")
-    cutoffs = write_and_read(choose_cutoffs(measured, labels), "quality-cutoffs")
-    whole = docs.select(F.struct(*docs.columns).alias("_doc"), "text", F.coalesce("lang", F.lit("")).alias("stratum"))
-    return judged(with_measures(whole), cutoffs).where("kept").select("_doc.*")
+    verdicts = document_quality(docs, labels).where("kept").select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    return docs.join(verdicts, same, "left_semi")

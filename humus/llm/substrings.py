@@ -131,3 +131,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
         found, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "places")
     return joined.mapInArrow(_cut(window), "doc_id long, kept_text string, n_words long, n_removed long")
+
+
+def with_unique_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """`docs` without repeated passages. Texts that lose no word keep their white space; n_chars, if there, is renewed."""
+    found = repeated_windows(docs, window)
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes if name != "text")
+    joined = docs.withColumnRenamed("text", "_text").withColumn("text", F.col("_text")).join(
+        found, F.col("doc_id") == F.col("doc"), "left").select(
+        *[name for name in docs.columns if name != "text"], "_text", "text", "places")
+    cut = joined.mapInArrow(_cut(window), f"{fields}, _text string, kept_text string, n_words long, n_removed long")
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("_text"))
+    new = {"text": text} | ({"n_chars": F.when(F.col("n_removed") > 0, F.length("kept_text").cast("long")).otherwise(
+        F.col("n_chars"))} if "n_chars" in docs.columns else {})
+    return cut.select(*[new.get(name, F.col(name)).alias(name) for name in docs.columns])
