@@ -10,7 +10,10 @@ expression.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from humus.functions.time import truncated
 from humus.functions.numeric import clip, round_half_away
 from humus.operators.scan import keyed_scan
 
@@ -147,81 +151,64 @@ SCAN_SCHEMA = T.StructType([
 ])
 
 
-class Hold:
-    """The firmware's 8-slot moving average; an invalid input repeats the last output."""
+class TrailingMean:
+    """Mean of the latest inputs of one series; a missing input stands for the previous mean."""
 
-    __slots__ = ("buf", "idx", "full", "last")
+    def __init__(self, mean: float, inputs: Iterable[float] = ()):
+        self.mean = mean
+        self.inputs = deque(inputs, maxlen=MA_WINDOW)
 
-    def __init__(self, initial: float):
-        self.buf = [0.0] * MA_WINDOW
-        self.idx = 0
-        self.full = False
-        self.last = initial
-
-    def push(self, value) -> float:
-        v = self.last if value is None or value != value else float(value)
-        self.buf[self.idx] = v
-        n = MA_WINDOW if self.full else self.idx + 1
-        s = 0.0
-        for i in range(n):
-            s += self.buf[i]
-        self.idx += 1
-        if self.idx >= MA_WINDOW:
-            self.full = True
-            self.idx = 0
-        self.last = s / n
-        return self.last
+    def add(self, value: float | None) -> float:
+        missing = value is None or math.isnan(value)
+        self.inputs.append(self.mean if missing else value)
+        self.mean = sum(self.inputs) / len(self.inputs)
+        return self.mean
 
 
 class NodeState:
     """One device's firmware state: boot session, the three filters and the send clock."""
 
-    __slots__ = ("prev_up", "session", "holds", "last_kept")
+    __slots__ = ("prev_up", "session", "series", "last_kept")
 
     def __init__(self):
         self.prev_up = None
         self.session = 0
-        self.holds = [Hold(v) for v in INITIAL_HOLD]
+        self.series = [TrailingMean(v) for v in INITIAL_HOLD]
         self.last_kept = None
 
     def step(self, up: int, t_in, m_in, g_in, interval_ms: int = SEND_INTERVAL_MS):
         """One tick; returns (session, temperature, moisture, gas, kept)."""
         if self.prev_up is None or up <= self.prev_up:
             self.session += 1
-            self.holds = [Hold(v) for v in INITIAL_HOLD]
+            self.series = [TrailingMean(v) for v in INITIAL_HOLD]
             self.last_kept = None
         self.prev_up = up
-        t = self.holds[0].push(t_in)
-        m = self.holds[1].push(m_in)
-        g = self.holds[2].push(g_in)
+        t = self.series[0].add(t_in)
+        m = self.series[1].add(m_in)
+        g = self.series[2].add(g_in)
         kept = self.last_kept is None or up - self.last_kept >= interval_ms
         if kept:
             self.last_kept = up
         return self.session, t, m, g, kept
 
     def to_row(self) -> tuple:
-        h = self.holds
-        return (self.prev_up, self.session, [v for x in h for v in x.buf], [x.idx for x in h],
-                [x.full for x in h], [x.last for x in h], self.last_kept)
+        return (self.prev_up, self.session, [v for x in self.series for v in x.inputs],
+                [len(x.inputs) for x in self.series], [x.mean for x in self.series], self.last_kept)
 
     @classmethod
     def from_row(cls, row) -> "NodeState":
+        prev_up, session, inputs, sizes, means, last_kept = row
         st = cls()
-        prev_up, session, bufs, idxs, fulls, lasts, last_kept = row
         st.prev_up = None if prev_up is None else int(prev_up)
         st.session = int(session)
-        for j, hold in enumerate(st.holds):
-            hold.buf = [float(v) for v in list(bufs)[j * MA_WINDOW:(j + 1) * MA_WINDOW]]
-            hold.idx = int(list(idxs)[j])
-            hold.full = bool(list(fulls)[j])
-            hold.last = float(list(lasts)[j])
+        values = iter(map(float, inputs))
+        st.series = [TrailingMean(float(mean), islice(values, int(size))) for size, mean in zip(sizes, means)]
         st.last_kept = None if last_kept is None else int(last_kept)
         return st
 
 
 NODE_STATE_SCHEMA = (
-    "prev_up BIGINT, session INT, bufs ARRAY<DOUBLE>, idxs ARRAY<INT>, fulls ARRAY<BOOLEAN>, "
-    "lasts ARRAY<DOUBLE>, last_kept BIGINT"
+    "prev_up BIGINT, session INT, inputs ARRAY<DOUBLE>, sizes ARRAY<INT>, means ARRAY<DOUBLE>, last_kept BIGINT"
 )
 
 
@@ -277,7 +264,7 @@ def stamp(ts: Column, uptime_ms: Column) -> Column:
         "SECOND", F.pmod(F.floor(uptime_ms / 1000), F.lit(86400)),
         F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
     )
-    return F.coalesce(F.date_trunc("second", ts).cast("timestamp_ntz"), clockless)
+    return F.coalesce(truncated("second", ts), clockless)
 
 
 def to_readings(scanned: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from humus.functions.time import truncated
 from humus.operators.detection import sprt_scan, detect_phase
 from humus.operators.health import health_index, with_alerts
 from humus.profile import DEFAULT_PROFILE, Profile
@@ -22,7 +23,7 @@ def validate(payloads: DataFrame) -> DataFrame:
 
 
 def rejected(validated: DataFrame) -> DataFrame:
-    return validated.filter(~F.col("accepted")).select("id", "received_at", "reject_reason", F.col("raw").alias("body"))
+    return validated.filter(~F.col("accepted")).select("id", "received_at", "reject_reason", strip_api_key(F.col("raw")).alias("body"))
 
 
 def enrich_scanned(payloads: DataFrame, profile: Profile = DEFAULT_PROFILE, initial: DataFrame | None = None,
@@ -35,7 +36,7 @@ def enrich_scanned(payloads: DataFrame, profile: Profile = DEFAULT_PROFILE, init
     readings = normalize_readings(checked).select(
         "id", "device_id", "ts", "temperature", "moisture", "gas",
         strip_api_key(F.col("raw")).alias("raw_payload"),
-        F.date_trunc("second", F.col("received_at")).cast("timestamp_ntz").alias("created_at"),
+        truncated("second", F.col("received_at")).alias("created_at"),
     )
     scanned = sprt_scan(readings, profile, initial=initial)
     return with_alerts(health_index(detect_phase(scanned, profile), profile))

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from humus.functions.time import truncated
 from humus.functions.numeric import round_half_away
 from humus.profile import DEFAULT_PROFILE, SENSORS, Profile
 
@@ -50,7 +51,7 @@ def phase_mode_expr(profile: Profile = DEFAULT_PROFILE) -> Column:
 def hourly_rollup(enriched: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Per device and hour: mean, min, max and population std of each measure, health
     mean/min/max, the modal phase and the row count.  One aggregation, one shuffle."""
-    df = enriched.withColumn("hour_bucket", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz"))
+    df = enriched.withColumn("hour_bucket", truncated("hour", F.col("ts")))
     aggs = []
     for s in SENSORS:
         aggs += [

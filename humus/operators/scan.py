@@ -35,10 +35,10 @@ def keyed_scan(
     ``order``, and must reset its state whenever the key changes.
     """
     key_cols = [F.col(k) for k in keys]
-    if partitions:
-        parted = df.repartition(partitions, *key_cols)
-    else:
-        parted = df.repartition(*key_cols)
+    # The hash as key keeps this exchange even when `df` comes from a join on the keys, which adaptive
+    # execution may turn into a broadcast that spreads a key over tasks.
+    home = F.xxhash64(*key_cols)
+    parted = df.repartition(partitions, home) if partitions else df.repartition(home)
     ordered = parted.sortWithinPartitions(*key_cols, *[F.col(c) for c in order])
     return ordered.mapInArrow(fn, schema)
 

@@ -54,12 +54,19 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
+# Outer spaces belong to the value, and a null is told from an empty text.
+CSV_OPTIONS = {
+    "header": "true", "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV files with a header line."""
-    (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+    (df.write.mode("overwrite").options(**CSV_OPTIONS)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
+    return (spark.read.schema(schema).options(**CSV_OPTIONS)
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))

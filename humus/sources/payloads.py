@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from humus.functions.time import truncated, wall_clock
 from humus.functions.text import strip_tags, trim_blank
 
 # Wire keys of the three measures, in validation order, with their column names and inclusive ranges.
@@ -122,7 +123,7 @@ def timestamp_valid(text: Column) -> Column:
     """True when the trimmed text is a valid calendar time in the accepted forms."""
     t = trim_blank(text)
     base = F.concat_ws(" ", F.regexp_extract(t, TIMESTAMP_PATTERN, 1), F.regexp_extract(t, TIMESTAMP_PATTERN, 2))
-    parsed = F.try_to_timestamp(base, F.lit("yyyy-MM-dd HH:mm:ss"))
+    parsed = wall_clock(base)
     return F.coalesce(t.rlike(TIMESTAMP_PATTERN) & parsed.isNotNull(), F.lit(False))
 
 
@@ -181,8 +182,7 @@ def normalize_readings(validated: DataFrame, default_device: str = DEFAULT_DEVIC
     return acc.select(
         "id",
         F.when(device.isNull(), F.lit(default_device)).otherwise(trim_blank(device)).alias("device_id"),
-        F.coalesce(parse_local_time(_text(f, "timestamp")), F.date_trunc("second", F.col("received_at")).cast(
-            "timestamp_ntz")).alias("ts"),
+        F.coalesce(parse_local_time(_text(f, "timestamp")), truncated("second", F.col("received_at"))).alias("ts"),
         *[_as_double(_text(f, wire)).alias(col) for wire, col, _, _ in MEASURES],
         _text(f, "device_loc").alias("device_loc"),
         _text(f, "firmware").alias("firmware"),
@@ -200,7 +200,10 @@ _KEY_VALUE = r'"api_key"\s*:\s*("(?:[^"\\]|\\.)*"|-?[0-9.eE+-]+|true|false|null)
 
 
 def strip_api_key(raw: Column) -> Column:
-    """The body text without any api_key member; everything else is kept as written."""
+    """The body text without any api_key member; everything else is kept as written.
+
+    Text from a key on that has an object, an array or no complete value is cut off, so no key is ever stored.
+    """
     after_comma = F.regexp_replace(raw, r",\s*" + _KEY_VALUE, "")
     leading = F.regexp_replace(after_comma, _KEY_VALUE + r"\s*,?", "")
-    return leading
+    return F.regexp_replace(leading, r'(?s),?\s*"api_key".*', "")
