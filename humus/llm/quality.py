@@ -135,6 +135,6 @@ def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of `docs` that the quality rules keep, with all their columns."""
     verdicts = document_quality(docs, labels).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+        F.col("doc_id").alias("_verdict_id"), F.col("text_key").alias("_verdict_key")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_verdict_id")) & (F.xxhash64("text") == F.col("_verdict_key"))
     return docs.join(verdicts, same, "left_semi")

@@ -78,12 +78,13 @@ def _emit_windows(window: int):
     return run
 
 
-def _cut(window: int):
+def _cut(window: int, keep_spacing: bool = False):
+    """Give each row its text without repeated windows; with `keep_spacing`, texts that lose nothing stay as they are."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, n_words, n_removed = [], [], []
-            for text, places in zip(batch.column("text").cast(pa.binary()), batch.column("places")):
-                text = text.as_py() or b""
+            for cell, places in zip(batch.column("text").cast(pa.binary()), batch.column("places")):
+                text = cell.as_py() or b""
                 words = text.split()
                 n_words.append(len(words))
                 if places.is_valid:
@@ -94,12 +95,11 @@ def _cut(window: int):
                     np.add.at(edges, starts + window, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                 n_removed.append(n_words[-1] - len(words))
-                texts.append(b" ".join(words))
-            kept = [name for name in batch.schema.names if name not in ("text", "places")]
+                texts.append(cell.as_py() if keep_spacing and not n_removed[-1] else b" ".join(words))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in kept), pa.array(texts, pa.binary()).cast(pa.string()),
+                [batch.column(0), pa.array(texts, pa.binary()).cast(pa.string()),
                  pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
-                [*kept, "kept_text", "n_words", "n_removed"])
+                [batch.schema.names[0], "kept_text", "n_words", "n_removed"])
     return run
 
 
@@ -135,13 +135,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
 
 def with_unique_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """`docs` without repeated passages. Texts that lose no word keep their white space; n_chars, if there, is renewed."""
-    found = repeated_windows(docs, window)
-    fields = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes if name != "text")
-    joined = docs.withColumnRenamed("text", "_text").withColumn("text", F.col("_text")).join(
-        found, F.col("doc_id") == F.col("doc"), "left").select(
-        *[name for name in docs.columns if name != "text"], "_text", "text", "places")
-    cut = joined.mapInArrow(_cut(window), f"{fields}, _text string, kept_text string, n_words long, n_removed long")
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("_text"))
-    new = {"text": text} | ({"n_chars": F.when(F.col("n_removed") > 0, F.length("kept_text").cast("long")).otherwise(
-        F.col("n_chars"))} if "n_chars" in docs.columns else {})
-    return cut.select(*[new.get(name, F.col(name)).alias(name) for name in docs.columns])
+    others = [name for name in docs.columns if name != "text"]
+    rows = docs.select(F.struct(*others).alias("row"), F.col("doc_id").cast("long").alias("id"), "text")
+    joined = rows.join(repeated_windows(docs, window), F.col("id") == F.col("doc"), "left").select("row", "text", "places")
+    kind = joined.schema["row"].dataType.simpleString()
+    cut = joined.mapInArrow(_cut(window, True), f"row {kind}, kept_text string, n_words long, n_removed long")
+    new = {"text": F.col("kept_text"), "n_chars": F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(
+        F.col("row")["n_chars"])} if "n_chars" in others else {"text": F.col("kept_text")}
+    return cut.select(*[new.get(name, F.col("row")[name]).cast(docs.schema[name].dataType).alias(name) for name in docs.columns])

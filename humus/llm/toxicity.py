@@ -25,7 +25,9 @@ from humus.llm.words import word_hashes
 TRAINING_ROWS = 10_000  # labelled documents that the models are fitted on at most
 FOLDS = 3
 SLOTS = 1 << 18
+LEAST_ROWS = 4
 STEPS = 80
+DEVIATIONS = 4  # of a word's count in positive rows from chance; some hundred thousand words are tried
 PENALTY = 1e-4
 _MARKS = ".,;:!?\"'()[]{}&%$#*|<>/\\-_=+~`"
 
@@ -43,6 +45,12 @@ class Rows(NamedTuple):
         return Rows(self.slots[at], np.append(0, ends))
 
 
+    def common(self, least: int) -> Rows:
+        """Without slots that fewer than `least` rows have; from so few a model only learns the rows by heart."""
+        kept = np.bincount(self.slots, minlength=SLOTS)[self.slots] >= least
+        return Rows(self.slots[kept], np.append(0, np.cumsum(kept))[self.starts])
+
+
 class LinearModel(NamedTuple):
     weights: np.ndarray
     earlier: np.ndarray  # weights of the earlier categories' probabilities
@@ -55,9 +63,13 @@ class LinearModel(NamedTuple):
 
 
 def fit(rows: Rows, earlier: np.ndarray, label: np.ndarray) -> LinearModel:
-    """Logistic regression with an L2 penalty, by Adam steps over all rows."""
+    """Logistic regression with an L2 penalty, by Adam steps, on the slots that depend on the label."""
     n = len(label)
     row = np.repeat(np.arange(n), np.diff(rows.starts))
+    seen = np.bincount(rows.slots, minlength=SLOTS) * label.mean()
+    surplus = np.bincount(rows.slots, label[row], SLOTS) - seen
+    telling = (np.abs(surplus) >= DEVIATIONS * np.sqrt(seen * (1 - label.mean()) + 0.1))[rows.slots]
+    rows, row = Rows(rows.slots[telling], np.append(0, np.cumsum(telling))[rows.starts]), row[telling]
     width = earlier.shape[1]
     values = np.zeros(SLOTS + width + 1)
     share = np.clip(label.mean(), 1e-3, 1 - 1e-3)
@@ -85,6 +97,7 @@ def best_threshold(scores: np.ndarray, label: np.ndarray) -> float:
 
 def train_chain(rows: Rows, labels: np.ndarray) -> list[tuple[LinearModel, float]]:
     """A model and a threshold for each column of `labels`, in order."""
+    rows = rows.common(LEAST_ROWS)
     fold = np.arange(len(labels)) % FOLDS
     earlier, chain = np.zeros((len(labels), 0)), []
     for label in labels.T.astype(float):
