@@ -161,8 +161,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             .agg(F.min("doc").alias("rep"), F.first("bands").alias("bands")))
     reps = write_and_read(reps, "near-duplicate-texts")
     pairs = write_and_read(candidate_pairs(reps.select(F.col("rep").alias("doc"), "bands")), "near-duplicate-pairs")
-    links = write_and_read(_links(pairs, texts), "near-duplicate-links")
-    classes = connected_components(links)
+    classes = _link(pairs, texts)
     named = (reps.join(classes, reps.rep == classes.node, "left")
              .select(*same, F.coalesce("component", "rep").alias("class_id")))
     own = sketch.select("doc", F.when(F.expr("n_words > 0 AND doc IS NOT NULL"), F.col("digest_a")).alias("digest_a"),
@@ -171,21 +170,21 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         F.col("doc").alias("doc_id"), F.coalesce("class_id", "doc").alias("class_id"))
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Verified links: first each text with its likeliest partner, then pairs that these leave apart."""
+def _link(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Components of the verified pairs: first each text with its likeliest partner, then pairs that these leave apart."""
     both = pairs.select(F.col("lo").alias("doc"), F.col("hi").alias("other"), "shared").union(
         pairs.select(F.col("hi"), F.col("lo"), "shared"))
     likeliest = both.groupBy("doc").agg(F.max(F.struct("shared", (-F.col("other")).alias("other"))).alias("top")).select(
         "doc", (-F.col("top.other")).alias("other"))
     asked = likeliest.select(F.least("doc", "other").alias("lo"), F.greatest("doc", "other").alias("hi")).distinct()
     first = write_and_read(_similar(asked, texts), "near-duplicate-links")
-    joined = likeliest.join(first, (F.least("doc", "other") == F.col("lo")) & (F.greatest("doc", "other") == F.col("hi"))
-                            ).select("doc", "other")
+    classes = connected_components(first)
     rest = (pairs.join(asked, ["lo", "hi"], "left_anti")
-            .join(joined.select(F.col("doc").alias("lo"), F.col("other").alias("lo_at")), "lo", "left")
-            .join(joined.select(F.col("doc").alias("hi"), F.col("other").alias("hi_at")), "hi", "left")
-            .where("NOT (lo_at <=> hi_at AND lo_at IS NOT NULL)"))
-    return first.union(_similar(rest, texts))
+            .join(classes.select(F.col("node").alias("lo"), F.col("component").alias("lo_class")), "lo", "left")
+            .join(classes.select(F.col("node").alias("hi"), F.col("component").alias("hi_class")), "hi", "left")
+            .where("coalesce(lo_class, lo) <> coalesce(hi_class, hi)"))
+    more = write_and_read(_similar(rest, texts), "near-duplicate-links")
+    return classes if more.isEmpty() else connected_components(first.union(more))
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
