@@ -8,19 +8,20 @@ component and a level. Points at levels the text does not reach are ignored. A
 component keeps its earliest point, so two texts agree in a component with a
 probability equal to their weighted Jaccard.
 
-Texts that share a band of components are compared on their whole multisets.
-In a crowded bucket every text is compared with the texts that share most
-buckets with others, not with every other one: the original of many copies is
-such a text.
+Texts that share a band of components are compared on their whole multisets,
+unless links found before already put them into one class. Each bucket starts
+with the text that shares most buckets with others: the original of many copies
+is such a text, and one comparison with it settles each copy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from humus.llm.graph import connected_components
@@ -30,7 +31,9 @@ from humus.llm.words import Words, mix, shingle_hashes, whole_runs, word_hashes
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4  # a pair at 0.8 shares no band with probability 0.0002
-LEADERS = 4
+LEADER_GROWTH = 8
+MARKS = 4  # bits kept of each component
+MOST_UNLIKE = 26  # of 64 components; a pair at 0.8 differs in more with probability 0.00002
 
 
 def _shingle_weights(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,6 +94,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = bands.reshape(n_rows, BANDS)[has].reshape(-1)
             at = np.concatenate([[0], np.cumsum(np.where(has, BANDS, 0))]).astype(np.int32)
             place = np.arange(len(words.hashes), dtype=np.uint64) - words.rows[:-1].astype(np.uint64)[words.row_of_word()]
+            bits = mix(best.view(np.uint64))
+            marks = np.stack([((bits >> np.uint64(k)) & np.uint64(1)) @ (np.uint64(1) << np.arange(BANDS * ROWS, dtype=np.uint64))
+                              for k in range(MARKS)], axis=1).reshape(-1)
             digest = []
             for salt in (1, 1 << 40):
                 sums = np.zeros(len(place) + 1, np.uint64)
@@ -98,8 +104,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digest.append((sums[words.rows[1:]] - sums[words.rows[:-1]]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(words.first_row, n_rows), pa.array(np.diff(words.rows)),
-                 *map(pa.array, digest), pa.ListArray.from_arrays(pa.array(at), pa.array(bands.view(np.int64)))],
-                ["doc", "n_words", "digest_a", "digest_b", "bands"])
+                 *map(pa.array, digest), pa.ListArray.from_arrays(pa.array(at), pa.array(bands.view(np.int64))),
+                 pa.ListArray.from_arrays(pa.array(np.arange(n_rows + 1, dtype=np.int32) * MARKS), pa.array(marks.view(np.int64)))],
+                ["doc", "n_words", "digest_a", "digest_b", "bands", "marks"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,28 +128,70 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             common = np.bincount(row[1:][twice], np.minimum(weight[1:], weight[:-1])[twice], n)
             union = np.bincount(row, weight, n) - common
             keep[k: k + n] = (common >= SIMILARITY * union - 1e-9) & (union > 0)
-        yield pa.RecordBatch.from_arrays([batch.column("lo"), batch.column("hi")], ["lo", "hi"]).filter(pa.array(keep))
+        yield batch.select(["lo_class", "hi_class"]).filter(pa.array(keep))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    with_texts = (pairs.select("lo", "hi")
-                  .join(texts.select(F.col("doc").alias("lo"), F.col("text").alias("lo_text")), "lo")
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(lo, hi): the classes that similar ones of `pairs` (lo, hi, lo_class, hi_class) link."""
+    with_texts = (pairs.join(texts.select(F.col("doc").alias("lo"), F.col("text").alias("lo_text")), "lo")
                   .join(texts.select(F.col("doc").alias("hi"), F.col("text").alias("hi_text")), "hi"))
-    return with_texts.select("lo", "hi", "lo_text", "hi_text").mapInArrow(_verify, "lo long, hi long")
+    found = with_texts.select("lo_class", "hi_class", "lo_text", "hi_text").mapInArrow(_verify, "lo_class long, hi_class long")
+    return found.select(F.col("lo_class").alias("lo"), F.col("hi_class").alias("hi"))
 
 
-def candidate_pairs(reps: DataFrame) -> DataFrame:
-    """(lo, hi, shared): pairs of distinct texts that share bands, each text with its buckets' leaders."""
-    rows = reps.select("doc", F.explode("bands").alias("band"))
-    crowds = rows.groupBy("band").count().where("count > 1")
-    rows = write_and_read(rows.join(crowds, "band"), "near-duplicate-buckets")
-    known = rows.groupBy("doc").agg(F.sum("count").alias("known"))
-    rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("known"), "doc"))
-    leaders = (rows.join(known, "doc").withColumn("rank", rank).where(F.col("rank") <= LEADERS)
-               .select("band", F.col("doc").alias("leader")))
-    pairs = rows.join(leaders, "band").where("doc <> leader")
-    return (pairs.select("band", F.least("doc", "leader").alias("lo"), F.greatest("doc", "leader").alias("hi"))
-            .groupBy("lo", "hi").agg(F.count_distinct("band").alias("shared")))
+def _crowded(rows: DataFrame) -> DataFrame:
+    """The rows of buckets that still hold texts of several classes."""
+    mixed = rows.groupBy("band").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi")
+    return write_and_read(rows.join(mixed.select("band"), "band"), "near-duplicate-buckets")
+
+
+def _renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """`rows` with the new names of classes that `merged` (node, component) joins."""
+    return (rows.join(merged, rows["class"] == merged.node, "left")
+            .withColumn("class", F.coalesce("component", "class")).drop("node", "component"))
+
+
+def linked_texts(reps: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, class) for every text of `reps` (doc, size, bands, marks), the class named by its smallest text.
+
+    In each round every bucket names leaders. They are compared with the bucket's
+    texts of other classes and then leave it. Buckets end when one class is left,
+    so each pair of texts in a bucket is compared or already linked. The number
+    of leaders grows, so crowds of unlike texts end after few rounds too. Pairs
+    whose sizes rule similarity out, or whose signatures differ in far more
+    components than those of similar texts, are settled without their texts.
+    """
+    classes = reps.select(F.col("doc").alias("text"), F.col("doc").alias("class"))
+    rows = _crowded(reps.select("doc", "size", F.col("doc").alias("class"), F.explode("bands").alias("band")))
+    crowds = rows.groupBy("band").count()
+    known = rows.join(crowds, "band").groupBy("doc").agg(F.sum("count").alias("known"))
+    rows = write_and_read(rows.join(known, "doc").join(reps.select("doc", "marks"), "doc"), "near-duplicate-buckets")
+    compared, leaders = None, 1
+    while not rows.isEmpty():
+        seat = F.pmod(F.xxhash64("doc", F.lit(leaders)), F.lit(leaders))
+        chosen = rows.groupBy("band", seat.alias("seat")).agg(
+            F.max(F.struct("known", (-F.col("doc")).alias("order"), "doc", "size", "class", "marks")).alias("l"))
+        chosen = write_and_read(chosen.select("band", F.col("l.doc").alias("leader"), F.col("l.size").alias("leader_size"),
+                                              F.col("l.class").alias("leader_class"),
+                                              F.col("l.marks").alias("leader_marks")), "near-duplicate-leaders")
+        unlike = reduce(Column.bitwiseOR, (F.col("marks")[k].bitwiseXOR(F.col("leader_marks")[k]) for k in range(MARKS)))
+        alike = (F.least("size", "leader_size") >= SIMILARITY * F.greatest("size", "leader_size") - 1e-9) & (
+            F.bit_count(unlike) <= MOST_UNLIKE)
+        first = F.col("doc") < F.col("leader")
+        pairs = rows.join(chosen, "band").where((F.col("class") != F.col("leader_class")) & alike).select(
+            F.least("doc", "leader").alias("lo"), F.greatest("doc", "leader").alias("hi"),
+            F.when(first, F.col("class")).otherwise(F.col("leader_class")).alias("lo_class"),
+            F.when(first, F.col("leader_class")).otherwise(F.col("class")).alias("hi_class")).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["lo", "hi"], "left_anti")
+        pairs = write_and_read(pairs, "near-duplicate-pairs")
+        compared = pairs.select("lo", "hi") if compared is None else compared.union(pairs.select("lo", "hi"))
+        merged = connected_components(_links(pairs, texts))
+        classes = _renamed(classes, merged)
+        led = chosen.select("band", F.col("leader").alias("doc"))
+        rows = _crowded(_renamed(rows.join(led, ["band", "doc"], "left_anti"), merged))
+        leaders *= LEADER_GROWTH
+    return classes.select(F.col("text").alias("node"), "class")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -154,39 +203,22 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
     sketch = write_and_read(
-        texts.mapInArrow(_sketch, "doc long, n_words long, digest_a long, digest_b long, bands array<long>"),
+        texts.mapInArrow(_sketch, "doc long, n_words long, digest_a long, digest_b long, bands array<long>, marks array<long>"),
         "near-duplicate-sketches")
     same = ["digest_a", "digest_b"]
     reps = (sketch.where("n_words > 0 AND doc IS NOT NULL").groupBy(*same)
-            .agg(F.min("doc").alias("rep"), F.first("bands").alias("bands")))
+            .agg(F.min("doc").alias("rep"), F.first("n_words").alias("n_words"), F.first("bands").alias("bands"),
+                 F.first("marks").alias("marks")))
     reps = write_and_read(reps, "near-duplicate-texts")
-    pairs = write_and_read(candidate_pairs(reps.select(F.col("rep").alias("doc"), "bands")), "near-duplicate-pairs")
-    classes = _link(pairs, texts)
-    named = (reps.join(classes, reps.rep == classes.node, "left")
-             .select(*same, F.coalesce("component", "rep").alias("class_id")))
+    classes = linked_texts(
+        reps.select(F.col("rep").alias("doc"), (F.col("n_words") - SHINGLE_WORDS + 1).alias("size"), "bands", "marks"), texts)
+    named = reps.join(classes, reps.rep == classes.node).select(*same, F.col("class").alias("class_id"))
     own = sketch.select("doc", F.when(F.expr("n_words > 0 AND doc IS NOT NULL"), F.col("digest_a")).alias("digest_a"),
                         "digest_b")
     return own.join(named, same, "left").select(
         F.col("doc").alias("doc_id"), F.coalesce("class_id", "doc").alias("class_id"))
 
 
-def _link(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Components of the verified pairs: first each text with its likeliest partner, then pairs that these leave apart."""
-    both = pairs.select(F.col("lo").alias("doc"), F.col("hi").alias("other"), "shared").union(
-        pairs.select(F.col("hi"), F.col("lo"), "shared"))
-    likeliest = both.groupBy("doc").agg(F.max(F.struct("shared", (-F.col("other")).alias("other"))).alias("top")).select(
-        "doc", (-F.col("top.other")).alias("other"))
-    asked = likeliest.select(F.least("doc", "other").alias("lo"), F.greatest("doc", "other").alias("hi")).distinct()
-    first = write_and_read(_similar(asked, texts), "near-duplicate-links")
-    classes = connected_components(first)
-    rest = (pairs.join(asked, ["lo", "hi"], "left_anti")
-            .join(classes.select(F.col("node").alias("lo"), F.col("component").alias("lo_class")), "lo", "left")
-            .join(classes.select(F.col("node").alias("hi"), F.col("component").alias("hi_class")), "hi", "left")
-            .where("coalesce(lo_class, lo) <> coalesce(hi_class, hi)"))
-    more = write_and_read(_similar(rest, texts), "near-duplicate-links")
-    return classes if more.isEmpty() else connected_components(first.union(more))
-
-
 def one_of_each_class(docs: DataFrame) -> DataFrame:
     """`docs` with one row of each class: that of the smallest doc_id. Rows without doc_id all stay."""
     classes = near_duplicate_classes(docs)

@@ -54,6 +54,15 @@ def test_near_duplicates(corpus, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_in_a_crowd_of_unlike_texts(spark):
+    """Texts made up of one long common passage and an own part: only the pairs with equal own parts belong together."""
+    common = words(1, 150)
+    texts = [" ".join(common + words(100 + k // 2, 60) + words(900 + k, 2)) for k in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {k: k - k % 2 for k in range(80)}
+
+
 def test_signatures_estimate_weighted_jaccard():
     left = words(1, 400) + ["again"] * 60
     right = left[:330] + words(2, 70) + ["again"] * 30
