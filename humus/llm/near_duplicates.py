@@ -152,8 +152,9 @@ def _renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def linked_texts(reps: DataFrame, texts: DataFrame) -> DataFrame:
-    """(node, class) for every text of `reps` (doc, size, bands, marks), the class named by its smallest text.
+    """(node, class) for every text of `reps` (doc, digest, size, bands, marks).
 
+    A class is named by its smallest text. Texts under one doc belong together.
     In each round every bucket names leaders. They are compared with the bucket's
     texts of other classes and then leave it. Buckets end when one class is left,
     so each pair of texts in a bucket is compared or already linked. The number
@@ -161,11 +162,12 @@ def linked_texts(reps: DataFrame, texts: DataFrame) -> DataFrame:
     whose sizes rule similarity out, or whose signatures differ in far more
     components than those of similar texts, are settled without their texts.
     """
-    classes = reps.select(F.col("doc").alias("text"), F.col("doc").alias("class"))
-    rows = _crowded(reps.select("doc", "size", F.col("doc").alias("class"), F.explode("bands").alias("band")))
+    classes = reps.select(F.col("doc").alias("text"), F.col("doc").alias("class")).distinct()
+    rows = _crowded(reps.select("doc", "digest", "size", F.col("doc").alias("class"), F.explode("bands").alias("band")))
     crowds = rows.groupBy("band").count()
     known = rows.join(crowds, "band").groupBy("doc").agg(F.sum("count").alias("known"))
-    rows = write_and_read(rows.join(known, "doc").join(reps.select("doc", "marks"), "doc"), "near-duplicate-buckets")
+    rows = write_and_read(rows.join(known, "doc").join(reps.select("doc", "digest", "marks"), ["doc", "digest"]),
+                          "near-duplicate-buckets")
     compared, leaders = None, 1
     while not rows.isEmpty():
         seat = F.pmod(F.xxhash64("doc", F.lit(leaders)), F.lit(leaders))
@@ -210,8 +212,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             .agg(F.min("doc").alias("rep"), F.first("n_words").alias("n_words"), F.first("bands").alias("bands"),
                  F.first("marks").alias("marks")))
     reps = write_and_read(reps, "near-duplicate-texts")
-    classes = linked_texts(
-        reps.select(F.col("rep").alias("doc"), (F.col("n_words") - SHINGLE_WORDS + 1).alias("size"), "bands", "marks"), texts)
+    size = F.col("n_words") - SHINGLE_WORDS + 1
+    classes = linked_texts(reps.select(
+        F.col("rep").alias("doc"), F.col("digest_a").alias("digest"), size.alias("size"), "bands", "marks"), texts)
     named = reps.join(classes, reps.rep == classes.node).select(*same, F.col("class").alias("class_id"))
     own = sketch.select("doc", F.when(F.expr("n_words > 0 AND doc IS NOT NULL"), F.col("digest_a")).alias("digest_a"),
                         "digest_b")
