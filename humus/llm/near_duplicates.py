@@ -128,15 +128,14 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             common = np.bincount(row[1:][twice], np.minimum(weight[1:], weight[:-1])[twice], n)
             union = np.bincount(row, weight, n) - common
             keep[k: k + n] = (common >= SIMILARITY * union - 1e-9) & (union > 0)
-        yield batch.select(["lo_class", "hi_class"]).filter(pa.array(keep))
+        yield batch.select(["class", "leader"]).filter(pa.array(keep))
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """(lo, hi): the classes that similar ones of `pairs` (lo, hi, lo_class, hi_class) link."""
+    """(class, leader): the classes whose texts among `pairs` (lo, hi, class, leader) are similar."""
     with_texts = (pairs.join(texts.select(F.col("doc").alias("lo"), F.col("text").alias("lo_text")), "lo")
                   .join(texts.select(F.col("doc").alias("hi"), F.col("text").alias("hi_text")), "hi"))
-    found = with_texts.select("lo_class", "hi_class", "lo_text", "hi_text").mapInArrow(_verify, "lo_class long, hi_class long")
-    return found.select(F.col("lo_class").alias("lo"), F.col("hi_class").alias("hi"))
+    return with_texts.select("class", "leader", "lo_text", "hi_text").mapInArrow(_verify, "class long, leader long")
 
 
 def _crowded(rows: DataFrame) -> DataFrame:
@@ -145,16 +144,22 @@ def _crowded(rows: DataFrame) -> DataFrame:
     return write_and_read(rows.join(mixed.select("band"), "band"), "near-duplicate-buckets")
 
 
-def _renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
-    """`rows` with the new names of classes that `merged` (node, component) joins."""
-    return (rows.join(merged, rows["class"] == merged.node, "left")
-            .withColumn("class", F.coalesce("component", "class")).drop("node", "component"))
+def _renamed(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """`rows` with each class named by the smallest leader it is linked to, or the one that leader is linked to.
+
+    Equal names always mean linked texts; not all linked texts get equal names.
+    """
+    leaders = links.select(F.col("leader").alias("class"), "leader")
+    named = links.union(leaders).groupBy("class").agg(F.min("leader").alias("near"))
+    further = named.select(F.col("class").alias("near"), F.col("near").alias("name"))
+    return (rows.join(named.join(further, "near").select("class", "name"), "class", "left")
+            .withColumn("class", F.coalesce("name", "class")).drop("name"))
 
 
 def linked_texts(reps: DataFrame, texts: DataFrame) -> DataFrame:
-    """(node, class) for every text of `reps` (doc, digest, size, bands, marks).
+    """(node, component) for every text of `reps` (doc, digest, size, bands, marks) that is linked to another.
 
-    A class is named by its smallest text. Texts under one doc belong together.
+    A component is named by its smallest text. Texts under one doc belong together.
     In each round every bucket names leaders. They are compared with the bucket's
     texts of other classes and then leave it. Buckets end when one class is left,
     so each pair of texts in a bucket is compared or already linked. The number
@@ -162,13 +167,12 @@ def linked_texts(reps: DataFrame, texts: DataFrame) -> DataFrame:
     whose sizes rule similarity out, or whose signatures differ in far more
     components than those of similar texts, are settled without their texts.
     """
-    classes = reps.select(F.col("doc").alias("text"), F.col("doc").alias("class")).distinct()
     rows = _crowded(reps.select("doc", "digest", "size", F.col("doc").alias("class"), F.explode("bands").alias("band")))
     crowds = rows.groupBy("band").count()
     known = rows.join(crowds, "band").groupBy("doc").agg(F.sum("count").alias("known"))
     rows = write_and_read(rows.join(known, "doc").join(reps.select("doc", "digest", "marks"), ["doc", "digest"]),
                           "near-duplicate-buckets")
-    compared, leaders = None, 1
+    compared, links, leaders = None, None, 1
     while not rows.isEmpty():
         seat = F.pmod(F.xxhash64("doc", F.lit(leaders)), F.lit(leaders))
         chosen = rows.groupBy("band", seat.alias("seat")).agg(
@@ -179,21 +183,22 @@ def linked_texts(reps: DataFrame, texts: DataFrame) -> DataFrame:
         unlike = reduce(Column.bitwiseOR, (F.col("marks")[k].bitwiseXOR(F.col("leader_marks")[k]) for k in range(MARKS)))
         alike = (F.least("size", "leader_size") >= SIMILARITY * F.greatest("size", "leader_size") - 1e-9) & (
             F.bit_count(unlike) <= MOST_UNLIKE)
-        first = F.col("doc") < F.col("leader")
-        pairs = rows.join(chosen, "band").where((F.col("class") != F.col("leader_class")) & alike).select(
-            F.least("doc", "leader").alias("lo"), F.greatest("doc", "leader").alias("hi"),
-            F.when(first, F.col("class")).otherwise(F.col("leader_class")).alias("lo_class"),
-            F.when(first, F.col("leader_class")).otherwise(F.col("class")).alias("hi_class")).distinct()
+        pairs = rows.join(chosen, "band").where((F.col("class") != F.col("leader_class")) & alike).groupBy(
+            F.least("doc", "leader").alias("lo"), F.greatest("doc", "leader").alias("hi")).agg(
+            F.min(F.struct("leader_class", "class")).alias("l"))
         if compared is not None:
             pairs = pairs.join(compared, ["lo", "hi"], "left_anti")
-        pairs = write_and_read(pairs, "near-duplicate-pairs")
+        pairs = write_and_read(pairs.select("lo", "hi", "l.class", F.col("l.leader_class").alias("leader")),
+                               "near-duplicate-pairs")
         compared = pairs.select("lo", "hi") if compared is None else compared.union(pairs.select("lo", "hi"))
-        merged = connected_components(_links(pairs, texts))
-        classes = _renamed(classes, merged)
+        found = write_and_read(_links(pairs, texts), "near-duplicate-links")
+        links = found if links is None else links.union(found)
         led = chosen.select("band", F.col("leader").alias("doc"))
-        rows = _crowded(_renamed(rows.join(led, ["band", "doc"], "left_anti"), merged))
+        rows = _crowded(_renamed(rows.join(led, ["band", "doc"], "left_anti"), found))
         leaders *= LEADER_GROWTH
-    return classes.select(F.col("text").alias("node"), "class")
+    if links is None:
+        return reps.select(F.col("doc").alias("node"), F.col("doc").alias("component")).limit(0)
+    return connected_components(links.select(F.col("class").alias("lo"), F.col("leader").alias("hi")))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -215,7 +220,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     size = F.col("n_words") - SHINGLE_WORDS + 1
     classes = linked_texts(reps.select(
         F.col("rep").alias("doc"), F.col("digest_a").alias("digest"), size.alias("size"), "bands", "marks"), texts)
-    named = reps.join(classes, reps.rep == classes.node).select(*same, F.col("class").alias("class_id"))
+    named = reps.join(classes, reps.rep == classes.node, "left").select(
+        *same, F.coalesce("component", "rep").alias("class_id"))
     own = sketch.select("doc", F.when(F.expr("n_words > 0 AND doc IS NOT NULL"), F.col("digest_a")).alias("digest_a"),
                         "digest_b")
     return own.join(named, same, "left").select(
