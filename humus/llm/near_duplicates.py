@@ -21,12 +21,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from humus.llm.graph import connected_components
 from humus.llm.storage import write_and_read
-from humus.llm.words import Words, mix, shingle_hashes, whole_runs, word_hashes
+from humus.llm.words import CHUNK_BYTES, Words, mix, shingle_hashes, whole_runs, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -113,8 +114,11 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose shingle multisets overlap by at least SIMILARITY."""
     for batch in batches:
         keep = np.zeros(len(batch), bool)
-        for k in range(0, len(batch), 200):
-            part = batch.slice(k, 200)
+        sizes = [pc.binary_length(batch.column(x)).to_numpy() for x in ("lo_text", "hi_text")]
+        chunk = np.cumsum(sizes[0].astype(np.int64) + sizes[1]) // CHUNK_BYTES
+        starts = np.flatnonzero(np.append(True, chunk[1:] != chunk[:-1])) if len(batch) else []
+        for k, stop in zip(starts, [*starts[1:], len(batch)]):
+            part = batch.slice(k, stop - k)
             n = len(part)
             sides = []
             for column in ("lo_text", "hi_text"):
