@@ -5,7 +5,9 @@ probabilities of the earlier ones. In training these come from models that did
 not see the document (out-of-fold predictions), so that a later model learns
 how far an earlier one can be trusted on new text.
 
-The models read which words a text has, hashed into a fixed number of slots.
+The models read which words a text has, and which word beginnings it keeps
+using, hashed into a fixed number of slots. Beginnings tie together words that
+differ only in their endings, each of which may be too rare to learn from.
 They are fitted on the driver from a bounded sample of labelled documents; all
 documents are scored in their own partitions, without a shuffle.
 """
@@ -29,6 +31,8 @@ LEAST_ROWS = 4
 STEPS = 80
 DEVIATIONS = 4  # of a word's count in positive rows from chance; some hundred thousand words are tried
 PENALTY = 1e-4
+BEGINNINGS = range(4, 9)  # letters
+BEGINNING_SHARE = 0.01  # of a text's words, and two words at least; from here on a beginning counts
 _MARKS = ".,;:!?\"'()[]{}&%$#*|<>/\\-_=+~`"
 
 
@@ -86,13 +90,14 @@ def fit(rows: Rows, earlier: np.ndarray, label: np.ndarray) -> LinearModel:
 
 
 def best_threshold(scores: np.ndarray, label: np.ndarray) -> float:
-    """The score from which on F1 is highest; above 1 if no row is positive."""
+    """The score from which on F1 is highest, halfway to the next lower one; above 1 if no row is positive."""
     if not label.any():
         return 1.1
     order = np.argsort(-scores, kind="stable")
     hits = np.cumsum(label[order])
     f1 = 2 * hits / (np.arange(1, len(label) + 1) + label.sum())
-    return float(scores[order][np.argmax(f1)])
+    ranked, last = np.append(scores[order], 0), np.argmax(f1)
+    return float(ranked[last: last + 2].mean())
 
 
 def train_chain(rows: Rows, labels: np.ndarray) -> list[tuple[LinearModel, float]]:
@@ -112,10 +117,17 @@ def train_chain(rows: Rows, labels: np.ndarray) -> list[tuple[LinearModel, float
 
 
 def word_slots(texts: pa.Array) -> Iterator[tuple[int, Rows]]:
-    """First row and inputs of chunks of `texts`; a word counts once for a text."""
-    for words in word_hashes(texts):
+    """First row and inputs of chunks of `texts`; a word or beginning counts once for a text."""
+    for words in word_hashes(texts, BEGINNINGS):
         n = len(words.rows) - 1
-        keys = np.unique(words.row_of_word() * SLOTS + (words.hashes & np.uint64(SLOTS - 1)).astype(np.int64))
+        row = words.row_of_word()
+        keys = [row * SLOTS + (words.hashes & np.uint64(SLOTS - 1)).astype(np.int64)]
+        least = np.maximum(BEGINNING_SHARE * np.diff(words.rows), 2)
+        for long, hashes in words.beginnings:
+            found, count = np.unique(row[long] << 40 | (hashes >> np.uint64(24)).astype(np.int64), return_counts=True)
+            found = found[count >= least[found >> 40]]
+            keys.append((found >> 40) * SLOTS + (found & SLOTS - 1))
+        keys = np.unique(np.concatenate(keys))
         yield words.first_row, Rows(keys % SLOTS, np.searchsorted(keys, np.arange(n + 1) * SLOTS))
 
 

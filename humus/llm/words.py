@@ -7,7 +7,7 @@ a batch costs a few array passes and no loop over its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +21,15 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 class Words(NamedTuple):
-    """The words of consecutive rows: rows[i]:rows[i + 1] are the words of row i."""
+    """The words of consecutive rows: rows[i]:rows[i + 1] are the words of row i.
+
+    For each length asked for, `beginnings` has which words are that long and the hashes of their first letters.
+    """
 
     first_row: int
     hashes: np.ndarray
     rows: np.ndarray
+    beginnings: tuple[tuple[np.ndarray, np.ndarray], ...] = ()
 
     def row_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.rows) - 1), np.diff(self.rows))
@@ -68,8 +72,11 @@ def _running(values: np.ndarray, powers: np.ndarray) -> np.ndarray:
     return out
 
 
-def word_hashes(texts: pa.Array) -> Iterator[Words]:
-    """Hashes of all words of a string array, in chunks of about CHUNK_BYTES; null texts have none."""
+def word_hashes(texts: pa.Array, beginnings: Sequence[int] = ()) -> Iterator[Words]:
+    """Hashes of all words of a string array, in chunks of about CHUNK_BYTES; null texts have none.
+
+    `beginnings` are the numbers of letters for which words are hashed by their first letters too.
+    """
     if pa.types.is_large_string(texts.type):
         kind, cast = np.int64, texts
     else:
@@ -87,14 +94,15 @@ def word_hashes(texts: pa.Array) -> Iterator[Words]:
         stop = int(np.searchsorted(at, at[row] + CHUNK_BYTES, "right")) - 1
         stop = min(max(stop, row + 1), n)
         bounds = at[row: stop + 1] - at[row]
-        yield _words(raw[at[row]: at[stop]], bounds, row)
+        yield _words(raw[at[row]: at[stop]], bounds, row, beginnings)
         row = stop
 
 
-def _words(data: np.ndarray, bounds: np.ndarray, first_row: int) -> Words:
+def _words(data: np.ndarray, bounds: np.ndarray, first_row: int, beginnings: Sequence[int]) -> Words:
     size = len(data)
     if not size:
-        return Words(first_row, np.empty(0, np.uint64), np.zeros(len(bounds), np.int64))
+        none = np.empty(0, np.uint64)
+        return Words(first_row, none, np.zeros(len(bounds), np.int64), ((none.astype(np.int64), none),) * len(beginnings))
     letter = ~_SPACE[data]
     before, after = np.zeros(size, bool), np.zeros(size, bool)
     before[1:], after[:-1] = letter[:-1], letter[1:]
@@ -104,7 +112,15 @@ def _words(data: np.ndarray, bounds: np.ndarray, first_row: int) -> Words:
     up, down = _BYTES.get(size)
     sums = _running(data.astype(np.uint64) + np.uint64(1), up)
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(first_row, hashes, np.searchsorted(starts, bounds))
+    begun = []
+    if beginnings:
+        letters = np.append(np.flatnonzero((data & 0xC0) != 0x80), size)  # first bytes of UTF-8 characters
+        first = np.searchsorted(letters, starts)
+        for length in beginnings:
+            stops = letters[np.minimum(first + length, len(letters) - 1)]
+            long = np.flatnonzero((first + length < len(letters)) & (stops <= ends))
+            begun.append((long, mix((sums[stops[long]] - sums[starts[long]]) * down[starts[long]] + np.uint64(length))))
+    return Words(first_row, hashes, np.searchsorted(starts, bounds), tuple(begun))
 
 
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -193,3 +193,18 @@ def test_toxicity_on_held_out_documents(spark):
     got = [r for r in toxicity.toxic_documents(docs, labels).collect() if r.doc_id >= 300]
     assert sum(r.toxic == (r.doc_id % 4 == 0 and r.doc_id < 600) for r in got) >= 0.97 * len(got)
     assert not any(r.toxic for r in toxicity.toxic_documents(docs, labels.limit(0)).collect())
+
+
+def test_toxicity_by_word_beginnings(spark):
+    # "vrakto" stands for the stem of insults; each of its words has an ending of its own. All are made up for the test.
+    rows = [(i, " ".join(words(i, 40) + ([f"vrakto{x}" for x in words(5000 + i, 3)] if i % 4 == 0 else []))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(300)], "doc_id long, quality int, toxic int")
+    got = [r for r in toxicity.toxic_documents(docs, labels).collect() if r.doc_id >= 300]
+    assert sum(r.toxic == (r.doc_id % 4 == 0) for r in got) >= 0.97 * len(got)
+
+
+def test_word_beginnings_by_letters():
+    (found,) = toxicity.word_hashes(pa.array(["grüßen grüßt grü", None, "", "x grüß"]), [4])
+    ((long, hashes),) = found.beginnings
+    assert long.tolist() == [0, 1, 4] and len(set(hashes.tolist())) == 1
