@@ -7,6 +7,7 @@ which start every m shingles, so that each item lies whole in one window. The
 number of MinHash functions makes a window that holds 80 % of an item share a
 minimum with it in all but one of a thousand cases. Hits are verified by the
 exact share of the item's shingles that the text around the window holds.
+Upper and lower case count as equal.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from humus.llm.words import mix, shingle_hashes, whole_runs, word_hashes
@@ -104,9 +105,14 @@ class ItemIndex:
             yield row, item, count
 
 
+def _one_case() -> Column:
+    """The text in capitals; in lower case, a capitalised ß would stay apart as ss."""
+    return F.upper("text").alias("text")
+
+
 def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
     block = []
-    for item in benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
+    for item in benchmark.select("item_id", _one_case()).where("text IS NOT NULL").toLocalIterator():
         block.append((item[0], item[1]))
         if len(block) == ITEMS_AT_ONCE:
             yield ItemIndex(block)
@@ -134,7 +140,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                      pa.array([r[2] / len(index.shingles[r[1]]) for r in rows], pa.float64())],
                     ["doc_id", "item_id", "containment"])
 
-        part = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        part = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _one_case()).mapInArrow(
             run, "doc_id long, item_id long, containment double")
         found = part if found is None else found.union(part)
     return found
@@ -144,13 +150,13 @@ def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs` that hold no benchmark item, with all their columns."""
     for index in _indexes(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(index)
-        at = docs.columns.index("text")
+        width = len(docs.columns)
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared, at=at) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], shared=shared, width=width) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = np.ones(len(batch), bool)
-                clean[[row for row, _, _ in shared.value.search(batch.column(at))]] = False
-                yield batch.filter(pa.array(clean))
+                clean[[row for row, _, _ in shared.value.search(batch.column(width))]] = False
+                yield batch.select(list(range(width))).filter(pa.array(clean))
 
-        docs = docs.mapInArrow(run, docs.schema)
+        docs = docs.select("*", _one_case().alias("text in one case")).mapInArrow(run, docs.schema)
     return docs

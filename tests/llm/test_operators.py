@@ -93,6 +93,16 @@ def test_benchmark_items(spark, corpus, empty):
     assert decontamination.find_benchmark_items(empty, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_in_capitals(spark):
+    item = " ".join([*words(1, 20), "Größe", *words(2, 20)])
+    docs = spark.createDataFrame([(1, " ".join([*words(3, 90), item.upper(), *words(4, 90)])), (2, item), (3, " ".join(words(5, 90)))],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = decontamination.find_benchmark_items(docs, items).collect()
+    assert sorted((r.doc_id, r.containment) for r in got) == [(1, 1.0), (2, 1.0)]
+    assert decontamination.without_benchmark_items(docs, items).collect() == docs.where("doc_id = 3").collect()
+
+
 def test_packing(corpus, empty):
     tokenizer = packing.Tokenizer.from_file(f"{packing.os.environ['TOKENIZER_DIR']}/{packing.TOKENIZER_FILE}")
     wanted = Counter()
