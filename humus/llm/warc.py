@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from humus.llm.storage import write_and_read
+
 SEGMENT_BYTES = 16_384
 CHUNK_BYTES = 4_096
 RECORDS_PER_FILE = 4_000  # bounds an archive file, which one task reads whole
@@ -53,11 +55,11 @@ def _record(kind: str, name: str, block: bytes, **more) -> bytes:
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block
 
 
-def page_records(page_id: int, payload: bytes, original: int | None) -> Iterator[bytes]:
-    """The records of one page, without the empty lines that end each."""
+def page_records(name: str, payload: bytes, original: str | None) -> Iterator[bytes]:
+    """The records of one page, without the empty lines that end each; `original` names the page that has its payload."""
     digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
     if original is not None:
-        yield _record("revisit", str(page_id), b"", **{
+        yield _record("revisit", name, b"", **{
             "WARC-Refers-To": f"<urn:page:{original}>", "WARC-Payload-Digest": digest,
             "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"})
         return
@@ -65,34 +67,50 @@ def page_records(page_id: int, payload: bytes, original: int | None) -> Iterator
     parts = [block[i: i + SEGMENT_BYTES] for i in range(0, len(block), SEGMENT_BYTES)]
     first = {"WARC-Payload-Digest": digest, "Content-Type": "application/http; msgtype=response"}
     if len(parts) == 1:
-        yield _record("response", str(page_id), block, **first)
+        yield _record("response", name, block, **first)
         return
-    yield _record("response", str(page_id), parts[0], **first, **{"WARC-Segment-Number": 1})
+    yield _record("response", name, parts[0], **first, **{"WARC-Segment-Number": 1})
     for i, part in enumerate(parts[1:], 2):
         last = {"WARC-Segment-Total-Length": len(block)} if i == len(parts) else {}
-        yield _record("continuation", f"{page_id}:{i}", part, **{
-            "WARC-Segment-Origin-ID": f"<urn:page:{page_id}>", "WARC-Segment-Number": i, **last})
+        yield _record("continuation", f"{name}:{i}", part, **{
+            "WARC-Segment-Origin-ID": f"<urn:page:{name}>", "WARC-Segment-Number": i, **last})
 
 
 def _write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        records = [record for page_id, html, original in zip(*(c.to_pylist() for c in batch.columns))
-                   for record in page_records(page_id, (html or b""), original)]
+        records = [record for name, html, original in zip(*(c.to_pylist() for c in batch.columns))
+                   for record in page_records(name, html, original)]
         yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
 
+def _record_names(rows: DataFrame) -> DataFrame:
+    """(row, name, original) for `rows` (row, page_id, digest): a name of its own for each, and that of its payload's holder.
+
+    A page_id that one row has is its name. Rows that share one, or have none, add their row number.
+    """
+    known = rows.where("page_id IS NOT NULL")
+    repeated = known.groupBy("page_id").count().where("count > 1")
+    name = F.concat_ws(".", "page_id", F.when(F.col("count").isNotNull(), F.col("row")))
+    named = known.join(repeated, "page_id", "left").select("row", "page_id", "digest", name.alias("name")).union(
+        rows.where("page_id IS NULL").select("row", "page_id", "digest", F.concat(F.lit("none."), "row")))
+    holders = named.groupBy("digest").agg(
+        F.max(F.struct("page_id", "row", "name")).alias("holder"), F.count("*").alias("n")).where("n > 1")
+    return named.join(holders, "digest", "left").select(
+        "row", "name", F.expr("CASE WHEN holder.row <> row THEN holder.name END").alias("original"))
+
+
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write `pages` (page_id, html) as gzip-compressed archives; page_id names the records and is unique.
+    """Write every row of `pages` (page_id, html) as gzip-compressed archives; page_id names the records.
 
     Of equal payloads, null and empty ones included, the page with the largest
-    page_id holds the response. Rows without page_id can't be named and are left out.
+    page_id holds the response. Rows may repeat a page_id or have none.
     """
-    pages = pages.where("page_id IS NOT NULL").select(
-        F.col("page_id").cast("long").alias("page_id"), F.coalesce("html", F.lit("")).cast("binary").alias("html"))
-    pages = pages.withColumn("digest", F.sha2("html", 256))
-    shared = pages.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    original = F.expr("CASE WHEN original > page_id THEN original END")
-    named = pages.join(shared, "digest", "left").select("page_id", "html", original.alias("original"))
+    html = F.coalesce("html", F.lit("")).cast("binary")
+    rows = write_and_read(pages.select(
+        F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long").alias("page_id"),
+        F.sha2(html, 256).alias("digest"), html.alias("html")), "archive-pages")  # stored, so that row numbers stay
+    named = rows.select("row", "html").join(_record_names(rows.select("row", "page_id", "digest")), "row").select(
+        "name", "html", "original")
     (named.mapInArrow(_write_batches, "record binary").select(F.col("record").cast("string").alias("value"))
      .write.option("lineSep", _END.decode()).option("compression", "gzip")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
@@ -168,5 +186,5 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def page_number(record_id: str) -> F.Column:
-    """The page_id inside a record id column."""
-    return F.regexp_extract(record_id, r"<urn:page:(-?\d+)>", 1).try_cast("long")
+    """The page_id inside a record id column; null for pages without one."""
+    return F.regexp_extract(record_id, r"<urn:page:(-?\d+)[.>]", 1).try_cast("long")

@@ -168,6 +168,16 @@ def test_archives_round_trip(spark, scratch_dir):
     assert got["2"].payload_digest == base64.b32encode(hashlib.sha1(long.encode()).digest()).decode()
 
 
+def test_archives_of_repeated_and_unnamed_pages(spark, scratch_dir):
+    long = "long page " * 5_000
+    pages = [(1, long), (1, long), (1, long + "!"), (1, "a"), (2, "b"), (None, "b"), (None, "c"), (None, long + "?"), (None, None), (3, "a")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, html string").repartition(3), f"{scratch_dir}/archives")
+    got = warc.read_archives(spark, f"{scratch_dir}/archives").withColumn("page_id", warc.page_number("record_id")).collect()
+    payloads = {r.record_id: r.payload.decode() for r in got if r.record_type == "response"}
+    assert len({r.record_id for r in got}) == len(pages) and len(payloads) == len({html for _, html in pages})
+    assert Counter((r.page_id, payloads[r.refers_to or r.record_id]) for r in got) == Counter((k, html or "") for k, html in pages)
+
+
 def test_quality_rules_keep_good_documents(spark):
     good = [(i, " ".join(words(i, 60)), "en", "s", 0, "x", 1) for i in range(600)]
     junk = [(i, " ".join(w + "%%%" for w in words(i, 60)), "en", "s", 0, "x", 1) for i in range(600, 700)]
