@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from humus.llm import (
-    decontamination, licenses, near_duplicates, packing, quality, substrings, token_counts, toxicity, url_filter, warc,
+    decontamination, licenses, near_duplicates, packing, positive_unlabelled, quality, substrings, token_counts, toxicity,
+    url_filter, warc,
 )
 from humus.sources.workspace import job_folder
 
@@ -61,6 +62,16 @@ def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, by a model of trusted good ones; a fifth of the documents takes no part in training."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = positive_unlabelled.train(docs.where(~held_out), labels.where(~held_out & (F.col("quality") == 1)))
+    scored = positive_unlabelled.score_documents(docs, model)
+    accepted = F.col("score") >= positive_unlabelled.ACCEPTED
+    return scored.select("doc_id", held_out.alias("held_out"), "score", accepted.cast("int").alias("predicted"))
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Which licence notices each document holds."""
     return licenses.find_licenses(_table(spark, folder, "documents"))
