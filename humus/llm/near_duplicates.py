@@ -12,6 +12,13 @@ Texts that share a band of components are compared on their whole multisets,
 unless links found before already put them into one class. Each bucket starts
 with the text that shares most buckets with others: the original of many copies
 is such a text, and one comparison with it settles each copy.
+
+What is left are crowds of texts that are somewhat alike, for example by one long
+common passage. They are dealt anew by their rarest shingles: of two texts with a
+similarity of 0.8, the rarest fifth of each, and one more, share a shingle. The
+rarest one that they share must leave enough shingles behind it for the overlap
+that two texts of their sizes need. Texts whose own parts differ too much share
+none so early and are never paired.
 """
 
 from __future__ import annotations
@@ -32,7 +39,8 @@ from humus.llm.words import CHUNK_BYTES, Words, mix, shingle_hashes, whole_runs,
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4  # a pair at 0.8 shares no band with probability 0.0002
-LEADER_GROWTH = 8
+LEADER_GROWTH = 32
+SLOTS = 1 << 20  # counters of shingles; those that share one count as equally common
 MARKS = 4  # bits kept of each component
 MOST_UNLIKE = 26  # of 64 components; a pair at 0.8 differs in more with probability 0.00002
 
@@ -142,9 +150,19 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_texts.select("class", "leader", "lo_text", "hi_text").mapInArrow(_verify, "class long, leader long")
 
 
+def _overlap(sizes: Column) -> Column:
+    """How many shingles two similar texts have in common at least, by the sum of their sizes."""
+    return F.ceil(SIMILARITY / (1 + SIMILARITY) * sizes - 1e-9)
+
+
 def _crowded(rows: DataFrame) -> DataFrame:
-    """The rows of buckets that still hold texts of several classes."""
-    mixed = rows.groupBy("band").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi")
+    """The rows of buckets that still hold texts of several classes.
+
+    The shorter text of a pair has the shingle so early that an equally short one could be similar; buckets without
+    such a text hold no pair.
+    """
+    mixed = rows.groupBy("band").agg(F.min("class").alias("lo"), F.max("class").alias("hi"), F.min(
+        F.col("place") + _overlap(2 * F.col("size")) - F.col("size")).alias("late")).where("lo < hi AND late <= 0")
     return write_and_read(rows.join(mixed.select("band"), "band"), "near-duplicate-buckets")
 
 
@@ -160,48 +178,111 @@ def _renamed(rows: DataFrame, links: DataFrame) -> DataFrame:
             .withColumn("class", F.coalesce("name", "class")).drop("name"))
 
 
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts the shingles of each slot occur."""
+    total = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for words in word_hashes(batch.column("text")):
+            _, hashes, _ = _shingle_weights(words)
+            total += np.bincount((hashes & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
+    slots = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
+
+
+def rarest_shingles(words: Words, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, key and place of the rarest shingles of each row, as many as two similar texts need to share one.
+
+    The w occurrences of a shingle count as w different ones, so that shared keys stand for common occurrences.
+    """
+    row, hashes, weight = _shingle_weights(words)
+    entry = np.repeat(np.arange(len(row)), weight)
+    again = np.arange(len(entry)) - np.repeat(np.cumsum(weight) - weight, weight)
+    row, hashes = row[entry], hashes[entry]
+    order = np.lexsort((again, hashes, common[(hashes & np.uint64(SLOTS - 1)).astype(np.int64)], row))
+    row, hashes, again = row[order], hashes[order], again[order].astype(np.uint64)
+    size = np.bincount(row, minlength=len(words.rows) - 1)
+    place = np.arange(len(row)) - (np.cumsum(size) - size)[row]
+    kept = place <= (size - np.ceil(SIMILARITY * size - 1e-9))[row]
+    return row[kept], mix(hashes[kept] + again[kept] * np.uint64(0x9E3779B97F4A7C15)), place[kept]
+
+
+def _dealt_by_rare_shingles(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of `rows` in buckets of those that share one of their rarest shingles."""
+    counted = texts.mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(SLOTS, np.int32)
+    common[counted.column("slot").to_numpy()] = np.minimum(counted.column("n").to_numpy(), 2**31 - 1)
+    shared = rows.sparkSession.sparkContext.broadcast(common)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, classes = (batch.column(x).to_numpy() for x in ("doc", "class"))
+            for words in word_hashes(batch.column("text")):
+                row, key, place = rarest_shingles(words, shared.value)
+                size = np.maximum(np.diff(words.rows) - SHINGLE_WORDS + 1, 0)[row]
+                row = words.first_row + row
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(docs[row]), pa.array(classes[row]), pa.array(key.view(np.int64)), pa.array(place), pa.array(size)],
+                    ["doc", "class", "band", "place", "size"])
+
+    left = write_and_read(rows.drop("band", "place").dropDuplicates(["doc", "digest"]), "near-duplicate-crowds")
+    dealt = texts.join(left.select("doc", "class").distinct(), "doc").select("doc", "class", "text").mapInArrow(
+        keys, "doc long, class long, band long, place long, size long")
+    dealt = _crowded(write_and_read(dealt, "near-duplicate-shingles"))
+    return write_and_read(dealt.drop("class").join(left, ["doc", "size"]), "near-duplicate-buckets")
+
+
+def _settle(rows: DataFrame, texts: DataFrame, leaders: int, compared: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Compare every bucket's texts with up to `leaders` of them: (pairs compared, links found, rows left).
+
+    Pairs that have too few shingles from their common one on, or whose signatures differ in far more components
+    than those of similar texts, are settled without their texts.
+    """
+    seat = F.pmod(F.xxhash64("doc", F.lit(leaders)), F.lit(leaders))
+    chosen = rows.groupBy("band", seat.alias("seat")).agg(
+        F.max(F.struct("known", (-F.col("doc")).alias("order"), "doc", "size", "class", "marks", "place")).alias("l"))
+    chosen = write_and_read(chosen.select("band", F.col("l.doc").alias("leader"), F.col("l.size").alias("leader_size"),
+                                          F.col("l.class").alias("leader_class"), F.col("l.place").alias("leader_place"),
+                                          F.col("l.marks").alias("leader_marks")), "near-duplicate-leaders")
+    unlike = reduce(Column.bitwiseOR, (F.col("marks")[k].bitwiseXOR(F.col("leader_marks")[k]) for k in range(MARKS)))
+    needed = _overlap(F.col("size") + F.col("leader_size"))
+    alike = (F.bit_count(unlike) <= MOST_UNLIKE) & (F.col("size") - F.col("place") >= needed) & (
+        F.col("leader_size") - F.col("leader_place") >= needed)
+    pairs = rows.join(chosen, "band").where((F.col("class") != F.col("leader_class")) & alike).groupBy(
+        F.least("doc", "leader").alias("lo"), F.greatest("doc", "leader").alias("hi")).agg(
+        F.min(F.struct("leader_class", "class")).alias("l"))
+    if compared is not None:
+        pairs = pairs.join(compared, ["lo", "hi"], "left_anti")
+    pairs = write_and_read(pairs.select("lo", "hi", "l.class", F.col("l.leader_class").alias("leader")), "near-duplicate-pairs")
+    found = write_and_read(_links(pairs, texts), "near-duplicate-links")
+    led = chosen.select("band", F.col("leader").alias("doc"))
+    return pairs.select("lo", "hi"), found, _crowded(_renamed(rows.join(led, ["band", "doc"], "left_anti"), found))
+
+
 def linked_texts(reps: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, component) for every text of `reps` (doc, digest, size, bands, marks) that is linked to another.
 
     A component is named by its smallest text. Texts under one doc belong together.
     In each round every bucket names leaders. They are compared with the bucket's
     texts of other classes and then leave it. Buckets end when one class is left,
-    so each pair of texts in a bucket is compared or already linked. The number
-    of leaders grows, so crowds of unlike texts end after few rounds too. Pairs
-    whose sizes rule similarity out, or whose signatures differ in far more
-    components than those of similar texts, are settled without their texts.
+    so each pair of texts in a bucket is compared or already linked. The first round
+    takes one leader for each band; later ones go by rare shingles, with more and more.
     """
-    rows = _crowded(reps.select("doc", "digest", "size", F.col("doc").alias("class"), F.explode("bands").alias("band")))
+    rows = _crowded(reps.select("doc", "digest", "size", F.col("doc").alias("class"), F.lit(0).alias("place"),
+                                F.explode("bands").alias("band")))
     crowds = rows.groupBy("band").count()
     known = rows.join(crowds, "band").groupBy("doc").agg(F.sum("count").alias("known"))
     rows = write_and_read(rows.join(known, "doc").join(reps.select("doc", "digest", "marks"), ["doc", "digest"]),
                           "near-duplicate-buckets")
-    compared, links, leaders = None, None, 1
-    while not rows.isEmpty():
-        seat = F.pmod(F.xxhash64("doc", F.lit(leaders)), F.lit(leaders))
-        chosen = rows.groupBy("band", seat.alias("seat")).agg(
-            F.max(F.struct("known", (-F.col("doc")).alias("order"), "doc", "size", "class", "marks")).alias("l"))
-        chosen = write_and_read(chosen.select("band", F.col("l.doc").alias("leader"), F.col("l.size").alias("leader_size"),
-                                              F.col("l.class").alias("leader_class"),
-                                              F.col("l.marks").alias("leader_marks")), "near-duplicate-leaders")
-        unlike = reduce(Column.bitwiseOR, (F.col("marks")[k].bitwiseXOR(F.col("leader_marks")[k]) for k in range(MARKS)))
-        alike = (F.least("size", "leader_size") >= SIMILARITY * F.greatest("size", "leader_size") - 1e-9) & (
-            F.bit_count(unlike) <= MOST_UNLIKE)
-        pairs = rows.join(chosen, "band").where((F.col("class") != F.col("leader_class")) & alike).groupBy(
-            F.least("doc", "leader").alias("lo"), F.greatest("doc", "leader").alias("hi")).agg(
-            F.min(F.struct("leader_class", "class")).alias("l"))
-        if compared is not None:
-            pairs = pairs.join(compared, ["lo", "hi"], "left_anti")
-        pairs = write_and_read(pairs.select("lo", "hi", "l.class", F.col("l.leader_class").alias("leader")),
-                               "near-duplicate-pairs")
-        compared = pairs.select("lo", "hi") if compared is None else compared.union(pairs.select("lo", "hi"))
-        found = write_and_read(_links(pairs, texts), "near-duplicate-links")
-        links = found if links is None else links.union(found)
-        led = chosen.select("band", F.col("leader").alias("doc"))
-        rows = _crowded(_renamed(rows.join(led, ["band", "doc"], "left_anti"), found))
-        leaders *= LEADER_GROWTH
-    if links is None:
+    if rows.isEmpty():
         return reps.select(F.col("doc").alias("node"), F.col("doc").alias("component")).limit(0)
+    texts = write_and_read(texts.join(rows.select("doc").distinct(), "doc"), "near-duplicate-texts")
+    compared, links, rows = _settle(rows, texts, 1, None)
+    if not rows.isEmpty():
+        rows = _dealt_by_rare_shingles(rows, texts)
+    leaders = 1
+    while not rows.isEmpty():
+        pairs, found, rows = _settle(rows, texts, leaders, compared)
+        compared, links, leaders = compared.union(pairs), links.union(found), leaders * LEADER_GROWTH
     return connected_components(links.select(F.col("class").alias("lo"), F.col("leader").alias("hi")))
 
 
@@ -233,8 +314,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
-    """`docs` with one row of each class: that of the smallest doc_id. Rows without doc_id all stay."""
+    """`docs` with one document of each class, that of the smallest doc_id. Rows without doc_id all stay.
+
+    Of repeated rows one stays; different texts under that doc_id all do.
+    """
     classes = near_duplicate_classes(docs)
     kept = classes.where("doc_id = class_id").select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    named = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.where("doc_id IS NULL").unionByName(named)

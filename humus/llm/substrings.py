@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from humus.llm.storage import write_and_read
 from humus.llm.words import shingle_hashes, sliding_min, whole_runs, word_hashes
@@ -136,10 +137,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
 def with_unique_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """`docs` without repeated passages. Texts that lose no word keep their white space; n_chars, if there, is renewed."""
     others = [name for name in docs.columns if name != "text"]
-    rows = docs.select(F.struct(*others).alias("row"), F.col("doc_id").cast("long").alias("id"), "text")
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in others]).alias("row"), F.col("doc_id").cast("long").alias("id"), "text")
     joined = rows.join(repeated_windows(docs, window), F.col("id") == F.col("doc"), "left").select("row", "text", "places")
-    kind = joined.schema["row"].dataType.simpleString()
-    cut = joined.mapInArrow(_cut(window, True), f"row {kind}, kept_text string, n_words long, n_removed long")
+    kept = StructType([joined.schema["row"], *(StructField(name, kind) for name, kind in (
+        ("kept_text", StringType()), ("n_words", LongType()), ("n_removed", LongType())))])
+    cut = joined.mapInArrow(_cut(window, True), kept)
     new = {"text": F.col("kept_text"), "n_chars": F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(
         F.col("row")["n_chars"])} if "n_chars" in others else {"text": F.col("kept_text")}
     return cut.select(*[new.get(name, F.col("row")[name]).cast(docs.schema[name].dataType).alias(name) for name in docs.columns])

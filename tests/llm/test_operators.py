@@ -50,7 +50,7 @@ def test_near_duplicates(corpus, empty):
         None: None, 1: 1, 2: 1, 3: 1, 4: 4, 6: 6, 7: 7, 8: 8, 9: 9, 10: 9, 11: 11, 12: 12, 13: 13}
     kept = near_duplicates.one_of_each_class(corpus)
     assert kept.columns == corpus.columns
-    assert Counter(r.doc_id for r in kept.collect()) == Counter([None, 1, 4, 5, 6, 7, 8, 9, 11, 12, 13])
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([None, 1, 4, 5, 5, 6, 7, 8, 9, 11, 12, 13])
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
@@ -63,6 +63,48 @@ def test_near_duplicates_in_a_crowd_of_unlike_texts(spark):
     assert got == {k: k - k % 2 for k in range(80)}
 
 
+def test_near_duplicates_in_a_crowd_just_below_the_limit(spark):
+    """Texts made up of one common passage and an own sixth; some own parts are nearly equal."""
+    common = words(1, 100)
+    texts = [" ".join(common + words(100 + k // 3, 18) + words(900 + k, 1)) for k in range(240)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {k: k - k % 3 for k in range(240)}
+
+
+def test_classes_equal_a_comparison_of_all_pairs(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text")
+    texts = {r.doc_id: tuple((r.text or "").encode().split()) for r in docs.collect()}
+    shingles = {k: Counter(t[i: i + 5] for i in range(len(t) - 4)) for k, t in texts.items()}
+    holders, parent = {}, {k: k for k in texts}
+
+    def top(k):
+        while parent[k] != k:
+            k = parent[k]
+        return k
+
+    for k in sorted(texts):
+        common = Counter()
+        for shingle, n in shingles[k].items():
+            for other, m in holders.get(shingle, ()):
+                common[other] += min(n, m)
+            holders.setdefault(shingle, []).append((k, n))
+        size = shingles[k].total()
+        links = [other for other, n in common.items() if n >= 0.8 * (size + shingles[other].total() - n)]
+        links += [other for other in texts if other < k and texts[k] and texts[other] == texts[k]]
+        for other in links:
+            low, high = sorted((top(other), top(k)))
+            parent[high] = low
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {k: top(k) for k in texts}
+
+
+def test_stages_with_dots_in_column_names(spark, corpus):
+    named = corpus.withColumnRenamed("doc", "a.b").withColumnRenamed("places", "row")
+    for stage in (near_duplicates.one_of_each_class, substrings.with_unique_passages):
+        assert stage(named).columns == named.columns and stage(named).count() > 5
+
+
 def test_signatures_estimate_weighted_jaccard():
     left = words(1, 400) + ["again"] * 60
     right = left[:330] + words(2, 70) + ["again"] * 30
