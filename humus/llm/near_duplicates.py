@@ -231,6 +231,16 @@ def _dealt_by_rare_shingles(rows: DataFrame, texts: DataFrame) -> DataFrame:
     return write_and_read(dealt.drop("class").join(left, ["doc", "size"]), "near-duplicate-buckets")
 
 
+def _texts_of(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of `texts` whose doc is in `docs`. Most others go before the shuffle: no doc in `docs` has their hash.
+
+    At most SLOTS hashes are broadcast.
+    """
+    slot = F.pmod(F.xxhash64("doc"), F.lit(SLOTS))
+    near = texts.join(F.broadcast(docs.select(slot.alias("slot")).distinct()), slot == F.col("slot"), "left_semi")
+    return near.join(docs.select("doc").distinct(), "doc")
+
+
 def _settle(rows: DataFrame, texts: DataFrame, leaders: int, compared: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Compare every bucket's texts with up to `leaders` of them: (pairs compared, links found, rows left).
 
@@ -275,7 +285,7 @@ def linked_texts(reps: DataFrame, texts: DataFrame) -> DataFrame:
                           "near-duplicate-buckets")
     if rows.isEmpty():
         return reps.select(F.col("doc").alias("node"), F.col("doc").alias("component")).limit(0)
-    texts = write_and_read(texts.join(rows.select("doc").distinct(), "doc"), "near-duplicate-texts")
+    texts = write_and_read(_texts_of(rows, texts), "near-duplicate-texts")
     compared, links, rows = _settle(rows, texts, 1, None)
     if not rows.isEmpty():
         rows = _dealt_by_rare_shingles(rows, texts)
