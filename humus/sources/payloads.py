@@ -1,17 +1,18 @@
 """Device payloads: parse, sanitize, validate and normalize raw JSON bodies.
 
-Bodies are parsed once, JVM-side, into a map of top-level key → value text
-(``from_json`` to ``MAP<STRING, STRING>``); every later check is a column
-expression over that map, so the whole path stays inside whole-stage codegen.
+Bodies are parsed once into their top-level members, in Arrow batches, because
+numbers must keep their spelling and repeated keys their last value. Every later
+check is a column expression over these members.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from humus.functions.json import as_map, members, without_member
 from humus.functions.time import truncated, wall_clock
 from humus.functions.text import strip_tags, trim_blank
 
@@ -35,76 +36,36 @@ TIMESTAMP_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{
 # Hours east of UTC of the wall clock that stored times use.
 LOCAL_OFFSET_HOURS = 8
 
-JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
-
-
-def fields_expr(body: Column) -> Column:
-    """Top-level key → value text of a JSON object body; null when it is not a usable object."""
-    parsed = F.from_json(body, "map<string,string>", JSON_OPTIONS)
-    stripped = F.btrim(body, F.lit(" \t\n\r"))
-    shaped = stripped.startswith("{") & stripped.endswith("}")
-    return F.when(shaped & parsed.isNotNull() & (F.size(parsed) > 0), parsed)
-
-
 def parse_payloads(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per payload: raw body, bad_json flag and the top-level fields as text.
 
     ``keep`` names further payload columns to carry along, so callers need no join back by id.
     """
-    parsed = payloads.withColumn("_f", fields_expr(F.col("body")))
+    parsed = payloads.withColumn("_m", members(F.col("body")))
+    usable = F.coalesce(F.size("_m") > 0, F.lit(False))
     return parsed.select(
         "id",
         "received_at",
         *keep,
         F.col("body").alias("raw"),
-        F.col("_f").isNull().alias("bad_json"),
-        F.coalesce(F.col("_f"), F.create_map().cast("map<string,string>")).alias("fields"),
+        (~usable).alias("bad_json"),
+        F.when(usable, as_map(F.col("_m"))).otherwise(F.create_map().cast("map<string,string>")).alias("fields"),
     )
 
 
-def read_payloads(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Payload bodies from JSON-lines text files, one body per line, parsed as above.
-
-    Text files carry no arrival id or time, so the line's file and position give
-    the order and the file's modification time stands in for the arrival time.
-    """
-    reader = spark.readStream if stream else spark.read
-    lines = reader.format("text").load(path)
-    with_meta = lines.select(
-        F.col("value").alias("body"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-    )
-    return with_meta
-
-
 def sanitize_payloads(payloads: DataFrame) -> DataFrame:
     """Clean the fields of every payload whose body is a JSON object with at least one key.
 
-    Value types come from the body itself: a JSON string is cleaned, a number or
-    boolean is kept as written, and nulls, arrays and objects are dropped.
+    Text is cleaned, numbers and booleans are kept as written, and nulls, arrays and objects are dropped.
     """
-    body = F.col("body")
-    variant = F.try_parse_json(body)
-    parsed = payloads.withColumn("_f", fields_expr(body)).filter(F.col("_f").isNotNull())
-    kinds = F.transform_values(
-        F.try_variant_get(variant, "$", "map<string,variant>"), lambda k, v: F.schema_of_variant(v)
-    )
-    parsed = parsed.withColumn("_k", kinds)
+    parsed = payloads.withColumn("_m", members(F.col("body"))).where("size(_m) > 0")
+    kept = F.filter("_m", lambda m: m["key"].isin(*ALLOWED_KEYS) & ~m["kind"].isin("null", "nested"))
 
-    def clean(k: Column, v: Column) -> Column:
-        # Numbers and booleans carry no tags or control characters and stay as written.
-        return F.substring(F.regexp_replace(strip_tags(v), "[\u0000\r]", ""), 1, 256)
+    def clean(m: Column) -> Column:
+        text = F.substring(F.regexp_replace(strip_tags(m["value"]), "[\u0000\r]", ""), 1, 256)
+        return F.struct(m["key"].alias("key"), F.when(m["kind"] == "text", text).otherwise(m["value"]).alias("value"))
 
-    def keep(k: Column, v: Column) -> Column:
-        first = F.substring(F.ltrim(v), 1, 1)
-        structured = F.coalesce(F.try_element_at(F.col("_k"), k), F.lit("")).rlike("^(ARRAY|OBJECT)")
-        # Without a variant kind (duplicate keys), arrays and objects are told by their first character.
-        unknown_structured = F.try_element_at(F.col("_k"), k).isNull() & first.isin("[", "{")
-        return k.isin(*ALLOWED_KEYS) & v.isNotNull() & ~structured & ~unknown_structured
-
-    cleaned = F.transform_values(F.map_filter(F.col("_f"), keep), clean)
-    return parsed.select("id", cleaned.alias("clean"))
+    return parsed.select("id", F.map_from_entries(F.transform(kept, clean)).alias("clean"))
 
 
 def _text(fields: Column, key: str) -> Column:
@@ -195,15 +156,6 @@ def normalize_readings(validated: DataFrame, default_device: str = DEFAULT_DEVIC
     )
 
 
-# A top-level "api_key" member with a string, number, boolean or null value, and its separating comma.
-_KEY_VALUE = r'"api_key"\s*:\s*("(?:[^"\\]|\\.)*"|-?[0-9.eE+-]+|true|false|null)'
-
-
 def strip_api_key(raw: Column) -> Column:
-    """The body text without any api_key member; everything else is kept as written.
-
-    Text from a key on that has an object, an array or no complete value is cut off, so no key is ever stored.
-    """
-    after_comma = F.regexp_replace(raw, r",\s*" + _KEY_VALUE, "")
-    leading = F.regexp_replace(after_comma, _KEY_VALUE + r"\s*,?", "")
-    return F.regexp_replace(leading, r'(?s),?\s*"api_key".*', "")
+    """The body as a JSON object without its api_key; what follows a key in a body that is no object is cut off."""
+    return without_member(raw, "api_key")

@@ -37,7 +37,8 @@ def test_store_survives_batches_without_rejects_or_readings(spark, scratch_dir):
 
 
 @pytest.mark.parametrize("raw, kept", [
-    ('{"a":1,"api_key":"k","b":2}', '{"a":1,"b":2}'), ('{"api_key":"k"}', "{}"), ('{"a":1,"api_key":["k"]}', '{"a":1'),
+    ('{"a":1,"api_key":"k","b":2}', '{"a":1,"b":2}'), ('{"api_key":"k"}', "{}"), ('{"a":1.50,"api_key":["k"]}', '{"a":1.50}'),
+    ('{"api\\u005fkey":{"k":1},"b":[1e5, "é"]}', '{"b":[1e5,"é"]}'), ('{"a": 1}', '{"a": 1}'), ("{'API_key':'k'}", "{'"),
     ('{"a":1,"api_key":"k', '{"a":1'), (None, None),
 ])
 def test_no_key_is_kept(spark, raw, kept):
