@@ -21,7 +21,7 @@ def clip(col: Column, lo: float, hi: float) -> Column:
     return F.when(col.isNotNull(), F.least(F.greatest(col, F.lit(float(lo))), F.lit(float(hi))))
 
 
-def sigmoid(col: Column, scale: float) -> Column:
+def sigmoid(col: Column, scale: float | Column) -> Column:
     """Logistic function 1 / (1 + exp(-x / max(|scale|, 0.01)))."""
-    s = max(abs(scale), 0.01)
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-col / F.lit(s)))
+    s = F.greatest(F.abs(scale), F.lit(0.01)) if isinstance(scale, Column) else F.lit(max(abs(scale), 0.01))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-col / s))

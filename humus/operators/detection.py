@@ -202,9 +202,9 @@ def sprt_long(scanned: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFra
     return scanned.select("id", "device_id", F.inline(F.array(*entries)))
 
 
-def phase_scores(profile: Profile = DEFAULT_PROFILE) -> list[Column]:
-    """Prior score per phase: base + Σ over sensors (in order) of gain·sigmoid(s / A)."""
-    a = profile.threshold_a
+def phase_scores(profile: Profile = DEFAULT_PROFILE, threshold: Column | None = None) -> list[Column]:
+    """Prior score per phase: base + Σ over sensors (in order) of gain·sigmoid(s / A); A is the profile's or `threshold`."""
+    a = profile.threshold_a if threshold is None else threshold
     scores = []
     for p in range(profile.n_phases):
         score = F.lit(profile.prior_base)
@@ -281,14 +281,14 @@ def phase_name_expr(phase: Column, profile: Profile = DEFAULT_PROFILE) -> Column
     return F.element_at(names, safe + 1)
 
 
-def fuse(df: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def fuse(df: DataFrame, profile: Profile = DEFAULT_PROFILE, threshold: Column | None = None) -> DataFrame:
     """Add ``_post``, the six posteriors, from ``_s`` and the three measures.
 
     Scores, likelihoods and fused weights are materialized as small arrays in
     successive projections, so every expression stays compact for codegen.
     """
     n = profile.n_phases
-    scores = phase_scores(profile)
+    scores = phase_scores(profile, threshold)
     out = df.withColumn("_sc", F.array(*scores))
     out = out.withColumn("_tp", F.greatest(_sequential_sum([F.col("_sc")[p] for p in range(n)]), F.lit(1e-9)))
     out = out.withColumn("_lk", F.array(*likelihood_exprs(profile)))
@@ -303,9 +303,9 @@ def fuse(df: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     return out.drop("_sc", "_tp", "_lk", "_fu", "_tf")
 
 
-def detect_phase(scanned: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def detect_phase(scanned: DataFrame, profile: Profile = DEFAULT_PROFILE, threshold: Column | None = None) -> DataFrame:
     """Add phase, phase_name, posterior and the three reported cusums to scanned readings."""
-    out = fuse(scanned, profile)
+    out = fuse(scanned, profile, threshold)
     out = out.withColumn("_best", F.array_max(F.col("_post")))
     out = out.withColumn("phase", (F.array_position(F.col("_post"), F.col("_best")) - 1).cast("int"))
     out = out.withColumn("phase_name", phase_name_expr(F.col("phase"), profile))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from humus.profile import SENSORS
+from humus.operators.rollups import phase_mode_aggs, phase_mode_expr
+from humus.profile import DEFAULT_PROFILE, SENSORS, Profile
 
 FEATURE_NAMES = (
     "temperature", "moisture", "gas",
@@ -191,3 +192,25 @@ def phase_dwell_summary(segments: DataFrame) -> DataFrame:
         F.coalesce(F.sum(seconds), F.lit(0)).cast("bigint").alias("seconds"),
         F.max("_is_last").alias("open"),
     )
+
+
+def compost_batches(enriched: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Each device's composting batches: when they began, ended and became mature, and how healthy they were.
+
+    A day has the phase that most of its readings have. A batch begins on a device's first day, and on each day in the
+    first two phases that follows a recorded day in the last two. Readings without a clock (1970-01-01) don't count.
+    """
+    last = profile.n_phases - 1
+    days = enriched.withColumn("day", F.to_date("ts")).where("day <> DATE '1970-01-01'").groupBy("device_id", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("health").alias("total"), *phase_mode_aggs(profile))
+    days = days.select("device_id", "day", "n", "total", phase_mode_expr(profile).alias("phase"))
+    order = Window.partitionBy("device_id").orderBy("day")  # one row for each day
+    begins = F.col("phase").isin(0, 1) & F.lag("phase").over(order).isin(last - 1, last)
+    numbered = days.withColumn("begins", F.coalesce(begins.cast("int"), F.lit(0))).withColumn(
+        "batch", (1 + F.sum("begins").over(order)).cast("int"))
+    out = numbered.groupBy("device_id", "batch").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.min(F.when(F.col("phase") == last, F.col("day"))).alias("mature_day"),
+        F.sum("n").alias("readings"), (F.sum("total") / F.sum("n")).alias("health_mean"))
+    return out.select("device_id", "batch", "first_day", "last_day", "mature_day",
+                      F.datediff("mature_day", "first_day").alias("days_to_mature"), "readings", "health_mean")

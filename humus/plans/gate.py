@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from humus.operators import gate as G
+from humus.profile import DEFAULT_POLICY
 from humus.sources.tables import read_table
 from humus.sources.workspace import job_folder
 
@@ -78,7 +80,7 @@ def gate_requests(spark: SparkSession, folder: str) -> DataFrame:
     verdicts = _verdicts(spark, folder).checkpoint()
     root = job_folder(spark, "gate_requests")
     G.audit_lines(verdicts).write.mode("overwrite").parquet(f"{root}/audit_lines")
-    G.audit_lines(verdicts).select("line").write.mode("overwrite").text(f"{root}/audit_log")
+    spark.read.parquet(f"{root}/audit_lines").select("line").write.mode("overwrite").text(f"{root}/audit_log")
     blocks = verdicts.filter(F.col("block_minutes").isNotNull()).select(
         F.col("client_ip").alias("ip"), F.col("block_reason").alias("reason"), F.col("ts").alias("blocked_at"),
         F.timestamp_add("MINUTE", F.col("block_minutes"), F.col("ts")).alias("until"))
@@ -89,6 +91,25 @@ def gate_requests(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/verdicts")
 
 
+def gate_lockout_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests whose verdict changes once wrong keys lock addresses out; writes the block list and failure counts."""
+    flags = G.gate_flags(resolved(spark, folder), rules(spark, folder))
+    policies = {"before_": DEFAULT_POLICY, "after_": replace(DEFAULT_POLICY, check_keys=True)}
+    root = job_folder(spark, "gate_lockout_impact")
+    G.compare_policies(flags, policies).select(
+        "id", "client_ip", "ts", "before_status", "before_event", "after_status", "after_event", "after_block_minutes",
+        "after_block_reason", "after_refused_keys").write.parquet(f"{root}/replays")
+    both = spark.read.parquet(f"{root}/replays")
+    both.where("after_block_minutes IS NOT NULL").select(
+        F.col("client_ip").alias("ip"), F.col("after_block_reason").alias("reason"), F.col("ts").alias("blocked_at"),
+        F.timestamp_add("MINUTE", F.col("after_block_minutes"), F.col("ts")).alias("until")).write.parquet(f"{root}/blocks")
+    both.groupBy("client_ip").agg(F.max_by("after_refused_keys", "id").alias("failures")).write.parquet(f"{root}/failures")
+    changed = ~F.col("before_status").eqNullSafe(F.col("after_status")) | ~F.col("before_event").eqNullSafe(F.col("after_event"))
+    return both.where(changed).select(
+        "id", "client_ip", F.col("before_status").alias("status_before"), F.col("before_event").alias("event_before"),
+        F.col("after_status").alias("status_after"), F.col("after_event").alias("event_after"))
+
+
 def gate_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per request day and status class, how many requests the replayed gate refused and how many distinct
     client addresses they came from."""

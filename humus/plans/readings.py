@@ -89,6 +89,10 @@ def phase_dwell_summary(spark: SparkSession, folder: str) -> DataFrame:
     return features.phase_dwell_summary(features.phase_segments(enriched(spark, folder)))
 
 
+def compost_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return features.compost_batches(enriched(spark, folder))
+
+
 def health_index(spark: SparkSession, folder: str) -> DataFrame:
     return enriched(spark, folder).select("id", "phase", "s_t", "s_m", "s_g", "health")
 

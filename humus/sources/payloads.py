@@ -134,8 +134,8 @@ def _whole_number(text: Column) -> Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
-def normalize_readings(validated: DataFrame, default_device: str = DEFAULT_DEVICE) -> DataFrame:
-    """Typed readings from accepted payloads: measures, device, time and diagnostics."""
+def normalize_readings(validated: DataFrame, default_device: str = DEFAULT_DEVICE, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed readings from accepted payloads: measures, device, time and diagnostics, and the columns that `keep` names."""
     f = F.col("fields")
     acc = validated.filter(F.col("accepted"))
     device = _text(f, "device_id")
@@ -153,6 +153,7 @@ def normalize_readings(validated: DataFrame, default_device: str = DEFAULT_DEVIC
         _whole_number(_text(f, "free_heap")).alias("free_heap"),
         "received_at",
         F.col("raw"),
+        *keep,
     )
 
 

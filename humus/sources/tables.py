@@ -12,6 +12,7 @@ SCHEMAS: dict[str, str] = {
     "readings": "id BIGINT, device_id STRING, ts TIMESTAMP_NTZ, temperature DOUBLE, moisture DOUBLE, "
     "gas DOUBLE, raw_payload STRING, created_at TIMESTAMP_NTZ",
     "payloads": "id BIGINT, received_at TIMESTAMP_NTZ, remote_addr STRING, body STRING",
+    "test_payloads": "id BIGINT, received_at TIMESTAMP_NTZ, remote_addr STRING, body STRING, phase INT",
     "raw_samples": "id BIGINT, device_id STRING, ts TIMESTAMP_NTZ, uptime_ms BIGINT, probe_c DOUBLE, "
     "moisture_adc ARRAY<INT>, gas_adc ARRAY<INT>",
     "baselines": "device_id STRING, ro DOUBLE, calibrated_at TIMESTAMP_NTZ",
