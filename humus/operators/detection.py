@@ -12,7 +12,7 @@ ratios, priors, likelihoods and the fusion are Catalyst expressions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -356,6 +356,38 @@ def detector_state(scanned: DataFrame, profile: Profile = DEFAULT_PROFILE, initi
     )
 
 
+def next_state(scanned: DataFrame, profile: Profile = DEFAULT_PROFILE, initial: DataFrame | None = None) -> DataFrame:
+    """The unrounded state to resume from after `scanned`; devices without a row there keep their `initial` state."""
+    columns = ["device_id", "sensor", "phase", "cusum", "detections"]
+    state = detector_state(scanned, profile, initial=initial, rounded=False).select(*columns)
+    if initial is None:
+        return state
+    untouched = initial.join(scanned.select("device_id").distinct(), "device_id", "left_anti")
+    return state.unionByName(untouched.select(*columns))
+
+
+def resume_in_runs(runs: list[DataFrame], whole: DataFrame, save: Callable[[DataFrame, str], DataFrame],
+                   profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Detect phases run after run, each from the state that the one before saved, and compare with one run over all.
+
+    `whole` is the uninterrupted scan with its phases; `save` stores a table under a name and reads it back. A row for
+    each run, known device and test: the saved state, and how many of the device's readings differ in anything.
+    """
+    single = save(whole.select("id", F.struct("phase", STATE_COL, DECISION_COL).alias("one")), "whole")
+    state, out = None, None
+    for number, readings in enumerate(runs, 1):
+        found = save(detect_phase(sprt_scan(readings, profile, initial=state), profile), f"run={number}/readings")
+        state = save(next_state(found, profile, state), f"run={number}/state")
+        differs = ~F.struct("phase", STATE_COL, DECISION_COL).eqNullSafe(F.col("one"))
+        counts = found.join(single, "id", "left").groupBy("device_id").agg(
+            F.count(F.lit(1)).alias("readings"), F.count_if(differs).alias("mismatches"))
+        rows = state.join(counts, "device_id", "left").select(
+            F.lit(number).alias("run"), "device_id", "sensor", "phase", F.coalesce("readings", F.lit(0)).alias("readings"),
+            F.col("cusum").alias("s"), "detections", F.coalesce("mismatches", F.lit(0)).alias("mismatches"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def cusum_trace(detected: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Three rows per reading: each reported cusum with its positive and negative parts."""
     long = detected.select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from humus.operators import detection, features, health, rollups
 from humus.operators.enrich import enrich_readings
+from humus.sources.store import ReadingStore, by_day
 from humus.sources.tables import read_table
 from humus.sources.workspace import job_folder
 
@@ -93,6 +94,54 @@ def compost_batches(spark: SparkSession, folder: str) -> DataFrame:
     return features.compost_batches(enriched(spark, folder))
 
 
+def remove_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the readings without the copies that device retries left, and report per device what that changes.
+
+    Copies agree in all that the device sent; the first to arrive stays. The new store has its own detector state and
+    hourly rollup.
+    """
+    table = readings(spark, folder)
+    firsts = table.groupBy("device_id", "ts", "temperature", "moisture", "gas", F.sha2("raw_payload", 256).alias("body")).agg(
+        F.min("id").alias("id"))
+    store = ReadingStore(spark, job_folder(spark, "remove_retries"))
+    store.add(table.join(firsts.select("id"), "id", "left_semi"))
+    after = store.readings().select("id", F.col("phase").alias("new_phase"), F.col("health").alias("new_health"))
+    both = enriched(spark, folder).select("id", "device_id", "phase", "health").join(after, "id", "left")
+    return both.groupBy("device_id").agg(
+        F.count("new_phase").alias("kept"), F.count_if(F.col("new_phase").isNull()).alias("removed"),
+        F.count_if(F.col("new_phase") != F.col("phase")).alias("phase_changed"),
+        F.avg("health").alias("health_before"), F.avg("new_health").alias("health_after"))
+
+
+def cut_by_position(df: DataFrame, parts: int, path: str) -> list[DataFrame]:
+    """`df` in `parts` consecutive pieces by id, of equal size to a row; `path` keeps the rows with their positions."""
+    ranges = df.repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    ranges.withColumn("_part", F.spark_partition_id()).write.parquet(f"{path}/ranges")
+    rows = df.sparkSession.read.parquet(f"{path}/ranges")
+    counts = rows.groupBy("_part").count()
+    order = Window.orderBy("_part")  # one row for each range
+    before = counts.select("_part", (F.sum("count").over(order) - F.col("count")).alias("_before"),
+                           F.sum("count").over(Window.partitionBy(F.lit(0))).alias("_all"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy("id")) - 1
+    piece = F.expr(f"({parts} * (_place + _before)) div _all")
+    rows.withColumn("_place", place).join(before, "_part").withColumn("_piece", piece).select(*df.columns, "_piece").write.partitionBy(
+        "_piece").parquet(f"{path}/pieces")
+    cut = df.sparkSession.read.parquet(f"{path}/pieces")
+    return [cut.where(F.col("_piece") == k).select(*df.columns) for k in range(parts)]
+
+
+def detector_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Detect phases in four runs that resume from saved state, and count what differs from one run."""
+    path = job_folder(spark, "detector_resume")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{path}/{name}")
+
+    runs = cut_by_position(readings(spark, folder).select(*READING_COLUMNS), 4, path)
+    return detection.resume_in_runs(runs, enriched(spark, folder), save)
+
+
 def health_index(spark: SparkSession, folder: str) -> DataFrame:
     return enriched(spark, folder).select("id", "phase", "s_t", "s_m", "s_g", "health")
 
@@ -151,7 +200,7 @@ def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly rollup, written as a table partitioned by hour date and read back."""
     out = rollups.hourly_rollup(enriched(spark, folder))
     path = job_folder(spark, "hourly_rollup")
-    out.withColumn("day", F.to_date("hour_bucket")).write.mode("overwrite").partitionBy("day").parquet(path)
+    by_day(out.withColumn("day", F.to_date("hour_bucket"))).write.mode("overwrite").partitionBy("day").parquet(path)
     return spark.read.parquet(path).select(*rollups.HOURLY_COLUMNS)
 
 
