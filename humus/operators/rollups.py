@@ -266,6 +266,20 @@ def rollup_bands(hourly: DataFrame) -> DataFrame:
     return hourly.select("device_id", "hour_bucket", F.inline(F.array(*entries)))
 
 
+def phase_bands(per_phase: DataFrame) -> DataFrame:
+    """Three rows per row of the phase rollup: a measure's mean, and how far its maximum lies above it."""
+    entries = [
+        F.struct(
+            F.lit(s).alias("sensor"),
+            F.col(f"{s}_mean").alias("mean"),
+            F.col(f"{s}_max").alias("max"),
+            (F.col(f"{s}_max") - F.col(f"{s}_mean")).alias("spread"),
+        )
+        for s in SENSORS
+    ]
+    return per_phase.select("device_id", "phase", "phase_name", F.inline(F.array(*entries)))
+
+
 def daily_alert_counts(alerted: DataFrame) -> DataFrame:
     """Per device, calendar day and alert code: how many readings raised it."""
     # explode_outer plus a filter on the generated column: a plain explode lets Spark infer a size(alerts) > 0

@@ -220,6 +220,11 @@ def rollup_bands(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.rollup_bands(rollups.hourly_rollup(enriched(spark, folder)))
 
 
+def phase_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device, phase and measure: the mean and the distance from it to the maximum, as error bars show them."""
+    return rollups.phase_bands(rollups.phase_rollup(enriched(spark, folder)))
+
+
 def phase_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.phase_distribution(enriched(spark, folder))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from humus.functions.time import wall_clock
 from humus.operators.health import with_alerts
-from humus.sources.store import ReadingStore, _children, _exists
+from humus.sources.store import IMPORTED_SCHEMA, ReadingStore, _children, _exists
 from humus.sources.workspace import job_folder
 
 FILE_NAME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -50,10 +50,9 @@ def read_lines(spark: SparkSession, folder: str, files: list[str]) -> DataFrame:
 
 def imported_files(store: ReadingStore) -> set[str]:
     """Names of the files whose batch has been taken in whole."""
-    path = f"{store.root}/imported"
-    if not _exists(store.spark, path):
+    if not _exists(store.spark, store.imported_path):
         return set()
-    rows = store.spark.read.schema("file STRING, batch INT").parquet(path).collect()  # one row for each day
+    rows = store.spark.read.schema(IMPORTED_SCHEMA).parquet(store.imported_path).collect()  # one row for each day
     return {r.file for r in rows if r.batch < store.next_batch()}
 
 
@@ -69,8 +68,8 @@ def import_payload_files(store: ReadingStore, folder: str) -> list[str]:
     if not files:
         return []
     batch = store.next_batch()
-    spark.createDataFrame([(x, batch) for x in files], "file STRING, batch INT").coalesce(1).write.mode("append").parquet(
-        f"{store.root}/imported")
+    spark.createDataFrame([(x, batch) for x in files], IMPORTED_SCHEMA).coalesce(1).write.mode("append").parquet(
+        store.imported_path)
     lines = read_lines(spark, folder, files)
     store.ingest(lines)
     return files

@@ -80,6 +80,11 @@ def _as_double(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\n\r\u000b\f")).try_cast("double")
 
 
+def plain_number(text: Column) -> Column:
+    """The text as a double; null if it is no plain decimal number."""
+    return F.when(_is_number(text), _as_double(text))
+
+
 def timestamp_valid(text: Column) -> Column:
     """True when the trimmed text is a valid calendar time in the accepted forms."""
     t = trim_blank(text)

@@ -43,18 +43,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(folder, name))
     schema = schema_of(name)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def read_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Typed scan of stored or exported readings; numbers that do not parse become null."""
-    schema = schema_of("readings")
-    if fmt == "parquet":
-        stored = spark.read.parquet(path)
-        return stored.select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in stored.columns]
-        )
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    reader = spark.read.schema(text_schema)
-    raw = reader.option("header", True).csv(path) if fmt == "csv" else reader.json(path)
-    return raw.select(*[F.expr(f"try_cast({f.name} AS {f.dataType.simpleString()})").alias(f.name)
-                        for f in schema.fields])

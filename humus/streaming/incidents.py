@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from humus.profile import DEFAULT_PROFILE, SENSORS, Profile
-from humus.sources.store import _children, _exists
+from humus.sources.store import batch_versions
 from humus.streaming.jobs import _run, enrich_stream
 
 INCIDENT_SCHEMA = (
@@ -42,12 +42,6 @@ def follow_incidents(readings: DataFrame, open_incidents: DataFrame) -> DataFram
         F.when(F.col("run").isNull(), F.col("first")).otherwise(F.col("closed_by")).alias("closed_by"))
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of the batches that `table` holds in whole."""
-    return sorted(int(name[6:]) for name in _children(spark, table)
-                  if name.startswith("batch=") and _exists(spark, f"{table}/{name}/_SUCCESS"))
-
-
 def _version(spark: SparkSession, table: str, batch: int) -> DataFrame:
     return spark.read.schema(INCIDENT_SCHEMA).parquet(f"{table}/batch={batch}")
 
@@ -58,7 +52,7 @@ def stream_alert_incidents(spark: SparkSession, readings: DataFrame, table: str,
     enriched = enrich_stream(readings.select("id", "device_id", "ts", *SENSORS), profile).select("id", "device_id", "ts", "alerts")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        earlier = [n for n in _versions(spark, table) if n < batch_id]
+        earlier = [n for n in batch_versions(spark, table) if n < batch_id]
         still_open = (_version(spark, table, earlier[-1]).where("closed_by IS NULL") if earlier
                       else spark.createDataFrame([], INCIDENT_SCHEMA))
         rows = batch.persist()
@@ -70,7 +64,7 @@ def stream_alert_incidents(spark: SparkSession, readings: DataFrame, table: str,
 
 def read_incidents(spark: SparkSession, table: str) -> DataFrame:
     """All closed incidents, and those that are open after the last batch."""
-    versions = _versions(spark, table)
+    versions = batch_versions(spark, table)
     if not versions:
         return spark.createDataFrame([], INCIDENT_SCHEMA)
     every = spark.read.schema(f"{INCIDENT_SCHEMA}, batch INT").parquet(table)

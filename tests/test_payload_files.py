@@ -58,3 +58,9 @@ def test_imports_in_any_portions_give_the_same_rows(spark, scratch_dir):
     assert set(got) == refused and got[1, 6] == "bad_json" and got[1, 4] == "non_numeric_suhu"
     assert whole.readings().count() == 126 - len(refused)
     assert whole.readings().where("raw_payload LIKE '%made-up%'").count() == 0
+    before, place = rows(whole), whole.stream_checkpoint(scratch_dir)
+    assert whole.reset() == 126 - len(refused)
+    assert whole.readings().isEmpty() and whole.rejects().isEmpty() and whole.hourly().isEmpty() and whole.state().isEmpty()
+    assert whole.stream_checkpoint(scratch_dir) != place
+    assert len(payload_files.import_payload_files(whole, f"{scratch_dir}/files")) == 3
+    assert rows(whole) == before and whole.rejects().count() == len(refused)
