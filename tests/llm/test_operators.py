@@ -1,7 +1,11 @@
 """The text operators on small made-up corpora, against plain loops, round trips and held-out rows."""
 
 import base64
+import datetime as dt
+import glob
+import gzip
 import hashlib
+import io
 import random
 import zlib
 from collections import Counter
@@ -202,18 +206,40 @@ def test_urls(spark):
 def test_archives_round_trip(spark, scratch_dir):
     long = "é€" * 30_000 + "\r\n\r\nWARC/1.1\r\n"
     pages = {1: "a", 2: long, 3: "a", 4: None, 5: "", 6: "WARC-Type: response\r\n\r\n0\r\n\r\n"}
-    warc.write_archives(spark.createDataFrame(list(pages.items()), "page_id long, html string"), f"{scratch_dir}/archives")
+    urls = {1: "http://a.example/x?y=1#z", 2: "http://b.example/ü \r\nWARC-Type: fake", 3: "http://c.example/%20", 4: None, 5: "", 6: "x"}
+    rows = [(k, urls[k], html) for k, html in pages.items()]
+    captured = dt.datetime(2024, 3, 1, 12, tzinfo=dt.UTC)
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch_dir}/archives", captured)
     got = {r.record_id[10:-1]: r for r in warc.read_archives(spark, f"{scratch_dir}/archives").collect()}
     assert {k: r.payload and r.payload.decode() for k, r in got.items()} == {
         "1": None, "2": long, "3": "a", "4": None, "5": b"", "6": pages[6]}
     assert got["1"].refers_to == "<urn:page:3>" and got["4"].record_type == "revisit"
     assert got["2"].payload_digest == base64.b32encode(hashlib.sha1(long.encode()).digest()).decode()
+    assert {k: r.target_uri for k, r in got.items()} == {
+        "1": urls[1], "2": "http://b.example/%C3%BC%20%0D%0AWARC-Type:%20fake", "3": urls[3], "4": "urn:page:4", "5": "urn:page:5", "6": "x"}
+    records = [fields for file in glob.glob(f"{scratch_dir}/archives/*.gz") for fields, _ in warc.parse_records(gzip.open(file))]
+    assert len(records) > len(pages) and {r["WARC-Date"] for r in records} == {"2024-03-01T12:00:00Z"}
+    assert all(r.keys() >= {"WARC-Type", "WARC-Record-ID", "WARC-Target-URI", "Content-Length"} for r in records)
+
+
+def test_damaged_archives_are_refused():
+    record = next(warc.page_records("1", b"text", None, None, "2024-03-01T12:00:00Z")) + b"\r\n\r\n"
+    assert len(list(warc.parse_records(io.BytesIO(record * 2)))) == 2
+    for damaged in (record[:-1], record[:40], record[:-9] + b"\r\n\r\n", b"x" + record):
+        with pytest.raises(ValueError):
+            list(warc.parse_records(io.BytesIO(damaged)))
+
+
+def test_empty_archives(spark, scratch_dir):
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch_dir}/archives")
+    assert warc.read_archives(spark, f"{scratch_dir}/archives").count() == 0
 
 
 def test_archives_of_repeated_and_unnamed_pages(spark, scratch_dir):
     long = "long page " * 5_000
     pages = [(1, long), (1, long), (1, long + "!"), (1, "a"), (2, "b"), (None, "b"), (None, "c"), (None, long + "?"), (None, None), (3, "a")]
-    warc.write_archives(spark.createDataFrame(pages, "page_id long, html string").repartition(3), f"{scratch_dir}/archives")
+    table = spark.createDataFrame(pages, "page_id long, html string").withColumn("url", F.lit("http://a.example/"))
+    warc.write_archives(table.repartition(3), f"{scratch_dir}/archives")
     got = warc.read_archives(spark, f"{scratch_dir}/archives").withColumn("page_id", warc.page_number("record_id")).collect()
     payloads = {r.record_id: r.payload.decode() for r in got if r.record_type == "response"}
     assert len({r.record_id for r in got}) == len(pages) and len(payloads) == len({html for _, html in pages})
