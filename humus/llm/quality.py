@@ -1,13 +1,14 @@
-"""Quality rules whose cutoffs keep the share of good documents they reject under a limit.
+"""Quality rules whose cutoffs together keep the share of good documents they reject under a limit.
 
 Three ratios mark junk: symbols to word characters, repeated lines to lines and
-words in repeated three-word windows to words. Labelled documents choose a
-cutoff for each ratio in each stratum (language). A cutoff is allowed if an exact
-binomial test shows that it rejects at most MAX_FALSE_REJECTION of good
-documents; the error rate is shared by all rules and strata (Bonferroni), and
-cutoffs are tested from the strictest evidence down, so they need no further
-correction. Of the allowed ones, that which rejects most junk net of good
-documents is taken. All steps are DataFrame expressions.
+words in repeated three-word windows to words. In each stratum (language) one half
+of the labelled documents proposes a cutoff for each ratio: that which rejects most
+junk net of good documents. The other half is held out and tests the rules, first
+one, then two, then all three together: an exact binomial test must show that
+they reject at most MAX_FALSE_REJECTION of good documents between them. Rules
+from the first failed test on are left out. The error rate is shared by the
+strata (Bonferroni); tests in a fixed order that end at the first failure need no
+further correction. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -87,29 +88,50 @@ def binomial_log_tail(rejected: Column, total: Column, share: float) -> Column:
 
 
 def choose_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
-    """(stratum, symbols, lines, repeats): the step from which a rule rejects; null where none is allowed.
+    """(stratum, symbols, lines, repeats): the step from which a rule rejects; null where none is proven.
 
     Labels (doc_id, quality) are read in full; of repeated labels of one document the lowest holds.
     """
     good = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("good"))
-    steps = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), _step(r).alias("step")) for r in RULES]))
-    seen = (measured.where("NOT base_failed").join(good, "doc_id").select("stratum", "good", steps.alias("x"))
-            .groupBy("stratum", "x.rule", "x.step")
-            .agg(F.sum(F.when(F.col("good") > 0, 1).otherwise(0)).alias("good"),
-                 F.sum(F.when(F.col("good") > 0, 0).otherwise(1)).alias("junk")))
+    known = measured.where("NOT base_failed").join(good, "doc_id").select(
+        "stratum", (F.col("good") > 0).alias("good"), F.struct(*[_step(r).alias(r) for r in RULES]).alias("steps"),
+        (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1).alias("held_out"))
+    proposed = _proposed_cutoffs(known.where("NOT held_out"))
+    strata = measured.select("stratum").distinct().count()
+    return _proven_cutoffs(known.where("held_out AND good"), proposed, math.log(ERROR_RATE / max(strata, 1)))
+
+
+def _proposed_cutoffs(known: DataFrame) -> DataFrame:
+    """The cutoff of each rule with the largest gain, among those that lose at most half of the rule's share of the limit."""
+    steps = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"steps.{r}").alias("step")) for r in RULES]))
+    seen = known.select("stratum", "good", steps.alias("x")).groupBy("stratum", "x.rule", "x.step").agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("junk"))
     group = Window.partitionBy("stratum", "rule")
     above = group.orderBy(F.desc("step"))
-    tests = seen.select("stratum", "rule", "step", F.sum("good").over(above).alias("lost"),
-                        F.sum("junk").over(above).alias("caught"), F.sum("good").over(group).alias("total"))
-    strata = measured.select("stratum").distinct().count()
-    limit = math.log(ERROR_RATE / (len(RULES) * max(strata, 1)))
-    allowed = F.when(F.col("lost") <= MAX_FALSE_REJECTION * F.col("total"), binomial_log_tail(
-        F.col("lost").cast("int"), F.col("total").cast("int"), MAX_FALSE_REJECTION) <= limit)
-    best = (tests.where(allowed).where("caught > lost AND step > 0")
-            .groupBy("stratum", "rule").agg(F.max(F.struct((F.col("caught") - F.col("lost")).alias("gain"), "step")).alias("best")))
+    sums = seen.select("stratum", "rule", "step", F.sum("good").over(above).alias("lost"),
+                       F.sum("junk").over(above).alias("caught"), F.sum("good").over(group).alias("total"))
+    gain = F.struct((F.col("caught") - F.col("lost")).alias("gain"), "step")
+    best = (sums.where(F.col("lost") * 2 * len(RULES) <= MAX_FALSE_REJECTION * F.col("total")).where("caught > lost AND step > 0")
+            .groupBy("stratum", "rule").agg(F.max(gain).alias("best")))
     return best.groupBy("stratum").agg(*[F.max(F.when(F.col("rule") == r, F.col("best.step"))).alias(r) for r in RULES])
 
 
+def _proven_cutoffs(good: DataFrame, proposed: DataFrame, limit: float) -> DataFrame:
+    """`proposed` without the rules that good held-out documents don't prove harmless together with the rules before them."""
+    rejected, lost = F.lit(False), []
+    for rule in RULES:
+        rejected = rejected | F.coalesce(F.col(f"steps.{rule}") >= F.col(rule), F.lit(False))
+        lost.append(F.count_if(rejected).alias(f"lost_{rule}"))
+    tests = good.join(proposed, "stratum").groupBy("stratum", *RULES).agg(F.count("*").alias("total"), *lost)
+    proven, cutoffs = F.lit(True), []
+    for rule in RULES:
+        few = F.col(f"lost_{rule}") <= MAX_FALSE_REJECTION * F.col("total")
+        tail = binomial_log_tail(F.col(f"lost_{rule}").cast("int"), F.col("total").cast("int"), MAX_FALSE_REJECTION)
+        proven = proven & F.when(few, tail <= limit).otherwise(False)
+        cutoffs.append(F.when(proven, F.col(rule)).alias(rule))
+    return tests.select("stratum", *cutoffs)
+
+
 def judged(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """`measured` with kept: base_failed is false and no rule of the stratum rejects the document."""
     rejected = F.lit(False)

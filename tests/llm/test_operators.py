@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import io
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -257,6 +258,44 @@ def test_quality_rules_keep_good_documents(spark):
     assert few.where("kept").count() == 700
 
 
+def test_quality_measures(spark):
+    """Measures of odd texts made up for the test, against a plain loop."""
+    draw = random.Random(9)
+    texts = [None, "", " \n\t", "a b c a b c a b c", "a a a a", "x|y\nx|y\n \n\nx|y \n", "é\u00a0é #\x1c$", "one\r\ntwo\x0bthree\x0cone"]
+    texts += ["".join(draw.choice(["a ", "b ", "c\n", "# ", "d\t"]) for _ in range(draw.randrange(1, 120))) for _ in range(60)]
+    rows = quality.with_measures(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        text = texts[r.doc_id] or ""
+        found = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(found[i: i + 3]) for i in range(len(found) - 2)]
+        times = Counter(windows)
+        repeated = {i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(3)}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)), text
+        assert r.base_failed == (len(found) < 50 or 100 * len(repeated) > 50 * len(found))
+
+
+def test_quality_rules_bound_what_they_reject_together(spark):
+    """Each rule alone would lose under 2 % of good documents, all three together more."""
+    def measures(i):
+        kind = i % 100 if i < 20_000 else i % 3  # one good document in a hundred looks like junk to each rule
+        return (i, "en", False, 100, 90 * (kind == 0), 10, 9 * (kind == 1), 100, 90 * (kind == 2))
+
+    schema = ("doc_id long, stratum string, base_failed boolean, word_chars long, n_symbols long, n_lines long, "
+              "n_dup_lines long, n_words long, n_repeat_words long")
+    measured = spark.createDataFrame([measures(i) for i in range(26_000)], schema)
+    labels = measured.select("doc_id", (F.col("doc_id") < 20_000).cast("int").alias("quality"))
+    known = labels.where("quality = 1")
+    proposed = spark.createDataFrame([("en", 100, 100, 100)], "stratum string, symbols int, lines int, repeats int")
+    steps = F.struct(*[quality._step(r).alias(r) for r in quality.RULES]).alias("steps")
+    good = measured.join(known, "doc_id").select("stratum", steps)
+    assert tuple(quality._proven_cutoffs(good, proposed, -3.0).first()) == ("en", 100, None, None)
+    lost = quality.judged(measured, quality.choose_cutoffs(measured, labels)).join(known, "doc_id").where("NOT kept").count()
+    assert lost <= quality.MAX_FALSE_REJECTION * known.count()
+
+
 def test_binomial_tail(spark):
     from math import comb, log
     cases = [(0, 100), (3, 400), (7, 1000)]
