@@ -144,7 +144,8 @@ def fragments(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
         begin = np.cumsum(end - start + 1) - (end - start + 1)
         place = np.arange(begin[-1] + end[-1] - start[-1] + 1)
         codes = hashes[np.minimum(place + np.repeat(start - begin, end - start + 1), len(hashes) - 1)]
-        codes[begin + end - start] = mix(np.arange(1, len(begin) + 1, dtype=np.uint64))  # ends a tile: equal to nothing
+        # What ends a tile equals nothing: counted from the top, as words of one letter are mixed from small numbers.
+        codes[begin + end - start] = mix(~np.arange(len(begin), dtype=np.uint64))
         got = solve(codes, octaves)
         tile = np.searchsorted(begin, got[:, 0], "right") - 1
         row = chosen[of[tile]]

@@ -64,5 +64,13 @@ def test_runs_equal_a_plain_search(spark, monkeypatch, tile):
     assert got[1000].text == got[1001].text == got[1002].text == "" and got[1000].runs == [] and got[None].text == "b"
 
 
+def test_runs_of_one_letter_end_with_their_text(spark):
+    texts = [" ".join(chr(33 + k % 94) * 9) for k in range(94 * 4)]
+    (found,) = periodic.word_hashes(periodic.pa.array(texts))
+    assert periodic.fragments(found.hashes, found.rows).tolist() == [[k, 0, 8, 1] for k in range(len(texts))]
+    docs = spark.createDataFrame([(k, "a " * 9) for k in range(300)], "doc_id long, text string").coalesce(1)
+    assert {(r.text, *r.runs[0]) for r in periodic.collapse_runs(docs).collect()} == {("a", 0, 9, 1)}
+
+
 def test_no_runs_in_an_empty_table(spark):
     assert periodic.collapse_runs(spark.createDataFrame([], SCHEMA)).count() == 0
