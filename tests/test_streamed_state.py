@@ -49,3 +49,11 @@ def test_a_busy_device_comes_back_in_slices(detect):
     found = list(detect(("d",), iter([rows[:9_000], rows[9_000:]]), Group()))
     assert max(map(len, found)) <= 10_000
     assert pd.concat(found)["id"].tolist() == list(range(25_000))
+
+
+def test_slices_and_restarts_do_not_change_the_tests(detect):
+    rows = made_up_readings(21_000)
+    whole, parts = Group(), Group()
+    one = pd.concat(detect(("d",), iter([rows]), whole))
+    two = pd.concat([x for part in (rows[rows["id"] < 10_500], rows[rows["id"] >= 10_500]) for x in detect(("d",), iter([part]), parts)])
+    assert np.array_equal(np.stack(one["_s"]), np.stack(two["_s"])) and whole.get == parts.get
