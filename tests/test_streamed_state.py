@@ -57,3 +57,17 @@ def test_slices_and_restarts_do_not_change_the_tests(detect):
     one = pd.concat(detect(("d",), iter([rows]), whole))
     two = pd.concat([x for part in (rows[rows["id"] < 10_500], rows[rows["id"] >= 10_500]) for x in detect(("d",), iter([part]), parts)])
     assert np.array_equal(np.stack(one["_s"]), np.stack(two["_s"])) and whole.get == parts.get
+
+
+def test_tests_restart_at_their_thresholds():
+    kernel = SprtKernel()
+    ratios = kernel.llr(made_up_readings(2_000)[list(SENSORS)].to_numpy())
+    states, decisions = np.empty(ratios.shape), np.zeros(ratios.shape, np.int32)
+    end = kernel.run(ratios, np.zeros(kernel.width), states, decisions)
+    s = np.zeros(kernel.width)
+    for i, row in enumerate(ratios):
+        s = s + row
+        decided = np.where(s >= kernel.a, 1, np.where(s <= kernel.b, -1, 0))
+        s = np.where(decided != 0, 0.0, s)
+        assert np.array_equal(states[i], s) and np.array_equal(decisions[i], decided)
+    assert np.array_equal(end, s)
