@@ -91,3 +91,18 @@ def test_addresses_of_one_group_keep_their_own_blocks(spark):
             state.get = (state.get[0],)
         status += [x for frame in replay((0,), iter([pd.DataFrame(batch)]), state) for x in frame["status"]]
     assert status == [404, 200, 429, 200]
+
+
+def test_payloads_are_sorted_out_once(spark, scratch_dir):
+    good = '{"device_id":"d","timestamp":"2024-03-01T00:00:00","suhu":50,"moisture":50,"gas":100}'
+    payloads = spark.createDataFrame([(1, good), (2, "no object"), (3, good)], "id long, body string").select(
+        "id", F.lit("2024-03-01 00:00:01").cast("timestamp_ntz").alias("received_at"), "body")
+    payloads.write.parquet(f"{scratch_dir}/source")
+    for _ in range(2):
+        source = jobs.file_stream(spark, f"{scratch_dir}/source", payloads.schema)
+        jobs.stream_ingest(spark, source, f"{scratch_dir}/store", f"{scratch_dir}/checkpoint")
+    store = ReadingStore(spark, f"{scratch_dir}/store")
+    assert [r.id for r in store.readings().orderBy("id").collect()] == [1, 3]
+    assert [r.id for r in store.rejects().collect()] == [2]
+    accepted = spark.read.parquet(store.stream_checkpoint(f"{scratch_dir}/checkpoint") + "/accepted")
+    assert sorted(r.id for r in accepted.collect()) == [1, 3]
