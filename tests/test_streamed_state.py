@@ -106,3 +106,17 @@ def test_payloads_are_sorted_out_once(spark, scratch_dir):
     assert [r.id for r in store.rejects().collect()] == [2]
     accepted = spark.read.parquet(store.stream_checkpoint(f"{scratch_dir}/checkpoint") + "/accepted")
     assert sorted(r.id for r in accepted.collect()) == [1, 3]
+
+
+def test_a_confusion_matrix_predicts_each_row_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def predict(phase):
+        calls.add(1)
+        return phase % 2
+
+    table = spark.createDataFrame([(k % 3,) for k in range(30)], "phase int").withColumn("predicted", predict("phase"))
+    cells = {(r.actual, r.predicted): r["count"] for r in models.confusion_matrix(table).collect()}
+    assert cells == {(a, p): 10 * (a % 2 == p) for a in range(3) for p in range(3)}
+    assert calls.value == 30
