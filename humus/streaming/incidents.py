@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from humus.profile import DEFAULT_PROFILE, SENSORS, Profile
 from humus.sources.store import batch_versions
-from humus.streaming.jobs import _run, enrich_stream
+from humus.streaming.jobs import run_enriched
 
 INCIDENT_SCHEMA = (
     "device_id STRING, alert STRING, first_id BIGINT, start_ts TIMESTAMP_NTZ, readings BIGINT, closed_by BIGINT")
@@ -49,17 +49,15 @@ def _version(spark: SparkSession, table: str, batch: int) -> DataFrame:
 def stream_alert_incidents(spark: SparkSession, readings: DataFrame, table: str, checkpoint: str,
                            profile: Profile = DEFAULT_PROFILE) -> None:
     """Keep the incident table up to date with a stream of readings; detector state is carried across batches."""
-    enriched = enrich_stream(readings.select("id", "device_id", "ts", *SENSORS), profile).select("id", "device_id", "ts", "alerts")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def sink(rows: DataFrame, batch_id: int) -> None:
         earlier = [n for n in batch_versions(spark, table) if n < batch_id]
         still_open = (_version(spark, table, earlier[-1]).where("closed_by IS NULL") if earlier
                       else spark.createDataFrame([], INCIDENT_SCHEMA))
-        rows = batch.persist()
         follow_incidents(rows, still_open).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-        rows.unpersist()
 
-    _run(enriched.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
+    run_enriched(spark, readings.select("id", "device_id", "ts", *SENSORS), checkpoint, sink,
+                 ["id", "device_id", "ts", "alerts"], profile)
 
 
 def read_incidents(spark: SparkSession, table: str) -> DataFrame:
