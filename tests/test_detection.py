@@ -1,11 +1,12 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from humus.operators.detection import detector_state, sprt_scan
+from humus.operators.detection import detect_phase, detector_state, sprt_scan
 from humus.operators.enrich import enrich_readings
-from humus.profile import DEFAULT_PROFILE
+from humus.profile import DEFAULT_PROFILE, SENSORS
 
 SCHEMA = "id BIGINT, device_id STRING, ts TIMESTAMP_NTZ, temperature DOUBLE, moisture DOUBLE, gas DOUBLE"
 
@@ -82,3 +83,10 @@ def test_devices_are_independent_and_case_sensitive(spark):
     for r in both:
         by_dev.setdefault(r["device_id"], []).append((r["id"] % 100, r["phase"], r["cusum_m"]))
     assert sorted(by_dev["NODE_A"]) == sorted(by_dev["node_a"])
+
+
+def test_phases_are_fused_by_methods_that_the_jvm_compiles(spark, capsys):
+    rows = spark.range(10).selectExpr("id", "array_repeat(0.5D, 18) AS _s", *[f"rand(1) * 50 AS {s}" for s in SENSORS]).checkpoint()
+    detect_phase(rows).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; the JVM interprets longer methods
